@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlewise import DEFAULT_AS_OF
+from settlewise.functions.parsing import mdy_timestamp
 from settlewise.jobs.common import served_tables, served_tables_by_position
-from settlewise.operators import analytics, risk
+from settlewise.operators import analytics, conform, lookups, risk
+from settlewise.sources.tables import read_table
 
 # ---------------------------------------------------------------------------------------
 # Reference SQL. The scored CTE scores every (allocation, block) pair as of 2017-03-12.
@@ -307,3 +309,92 @@ def attach_block(spark: SparkSession, tables_dir: str) -> DataFrame:
     return a.select("allocation_id", "block_trade_id", "settlement_date").join(
         b.select("block_trade_id", "tradedatetime", "base_product"), "block_trade_id"
     ).select("allocation_id", "block_trade_id", "tradedatetime", "base_product", "settlement_date")
+
+
+RISK_REPORT_FROM_EXTRACTS_SQL = """
+WITH blocks AS (
+  SELECT block_trade_id, base_product,
+         CAST(make_date(
+           CASE WHEN CAST(split_part(tradedatetime, '-', 3) AS INTEGER) >= 70 THEN 1900 ELSE 2000 END
+             + CAST(split_part(tradedatetime, '-', 3) AS INTEGER),
+           CAST(split_part(tradedatetime, '-', 1) AS INTEGER),
+           CAST(split_part(tradedatetime, '-', 2) AS INTEGER)) AS TIMESTAMP) + INTERVAL 11 MONTH AS shifted
+  FROM block_extract
+),
+firsts AS (
+  SELECT ns1_lei, min(coalesce(try_strptime(publicationdatetime, '%Y-%m-%dT%H:%M:%S.%gZ'),
+                               try_strptime(publicationdatetime, '%Y-%m-%dT%H:%M:%SZ'))) AS pub
+  FROM entity_extract WHERE ns1_lei IS NOT NULL GROUP BY ns1_lei
+),
+a AS (
+  SELECT x.allocation_id, b.base_product, CAST(trim(x.amount) AS DOUBLE) AS amount,
+         abs(CAST(trim(x.price) AS DOUBLE)) AS price, b.shifted + INTERVAL 3 DAY AS settlement_date,
+         f.pub AS gmei_entered
+  FROM allocation_extract x JOIN blocks b ON x.block_trade_id = b.block_trade_id
+  LEFT JOIN firsts f ON x.allocation_lei = f.ns1_lei
+),
+factors AS (
+  SELECT allocation_id,
+    CASE
+      WHEN price * amount IS NULL THEN 0.0 WHEN price * amount <= 100 THEN 1.0
+      WHEN price * amount <= 1000 THEN 1.2 WHEN price * amount <= 10000 THEN 1.5
+      WHEN price * amount <= 100000 THEN 2.0 WHEN price * amount <= 1000000 THEN 3.0
+      WHEN price * amount <= 10000000 THEN 4.0 WHEN price * amount <= 100000000 THEN 5.0
+      WHEN price * amount <= 1000000000 THEN 6.0 ELSE 7.0 END AS v,
+    CASE WHEN gmei_entered IS NULL THEN 2 ELSE 1 END AS c,
+    CASE base_product
+      WHEN 'Spot' THEN 1.0 WHEN 'Single Name' THEN 1.1 WHEN 'Index Tranche' THEN 1.2
+      WHEN 'Index' THEN 1.3 WHEN 'Total Return Swap' THEN 1.4
+      WHEN 'Total Return Swap Index' THEN 1.5 WHEN 'Swaptions' THEN 1.6 WHEN 'Exotic' THEN 1.7
+      WHEN 'IR Swap' THEN 1.8 WHEN 'FRA' THEN 1.9 WHEN 'CapFloor' THEN 2.0
+      WHEN 'Cross Currency' THEN 2.1 WHEN 'Option' THEN 2.2 WHEN 'Forward' THEN 2.3
+      WHEN 'Metals' THEN 2.4 WHEN 'Energy' THEN 2.5 WHEN 'Agricultural' THEN 2.6
+      WHEN 'Environmental' THEN 2.7 WHEN 'Freight' THEN 2.8 WHEN 'Multi Commodity Exotic' THEN 2.9
+      WHEN 'NDF' THEN 3.1 WHEN 'NDO' THEN 3.2 WHEN 'Vanilla Option' THEN 3.3
+      WHEN 'Simple Exotic' THEN 3.4 WHEN 'Complex Exotic' THEN 3.5 WHEN 'Swap' THEN 3.6
+      WHEN 'Portfolio Swap' THEN 3.7 WHEN 'Contract For Difference' THEN 3.8 WHEN 'Other' THEN 3.9
+      ELSE 0.0 END AS p,
+    CASE
+      WHEN date_diff('day', DATE '2017-04-30', CAST(settlement_date AS DATE)) < 0 THEN 6
+      WHEN date_diff('day', DATE '2017-04-30', CAST(settlement_date AS DATE)) = 0 THEN 5
+      WHEN date_diff('day', DATE '2017-04-30', CAST(settlement_date AS DATE)) = 1 THEN 4
+      WHEN date_diff('day', DATE '2017-04-30', CAST(settlement_date AS DATE)) IN (2, 3) THEN 3
+      ELSE 1 END AS d
+  FROM a
+),
+scored AS (
+  SELECT allocation_id, CAST(v AS DOUBLE) AS value_risk, CAST(c AS INTEGER) AS ctpty_risk,
+         CAST(p AS DOUBLE) AS product_risk, CAST(d AS INTEGER) AS due_date_risk,
+         CAST(v * p * d * c AS DOUBLE) AS dk_risk
+  FROM factors
+),
+stats AS (SELECT min(dk_risk) AS mn, max(dk_risk) AS mx, avg(dk_risk) AS av, stddev_samp(dk_risk) AS sd FROM scored)
+SELECT allocation_id, value_risk, ctpty_risk, product_risk, due_date_risk, dk_risk,
+       av AS avg_dk_risk, sd AS stddev_risk,
+       CASE WHEN mx <> mn THEN (dk_risk - mn) / (mx - mn) * 20 END AS min_max_dk_risk
+FROM scored, stats
+"""
+
+# As-of instant of the report scored straight from the booked extracts.
+EXTRACTS_AS_OF = "2017-04-30 12:00:00"
+
+
+def risk_report_from_extracts(spark: SparkSession, tables_dir: str, as_of=EXTRACTS_AS_OF, months: int = 11, days: int = 3) -> DataFrame:
+    """Deterministic risk report from the raw extracts, shifted ``months`` months forward.
+
+    Blocks keep their booked date at midnight, shifted by whole months; allocations are
+    typed with non-negative prices, settle ``days`` days after the shifted trade, and take
+    the earliest register publication of their account LEI as registration time.
+    """
+    booked = read_table(spark, tables_dir, "block_extract").select(
+        "block_trade_id", "base_product", mdy_timestamp(F.col("tradedatetime"), "tradedatetime").alias("tradedatetime")
+    )
+    booked = conform.shift_months(booked, "tradedatetime", months)
+    allocs = conform.fix_negative_price(
+        conform.conform_allocations(read_table(spark, tables_dir, "allocation_extract"))
+    ).select("allocation_id", "block_trade_id", "amount", "price", "allocation_lei")
+    pairs = allocs.join(booked, "block_trade_id").withColumn("settlement_date", conform.add_days("tradedatetime", days))
+    firsts = lookups.earliest_publication(read_table(spark, tables_dir, "entity_extract"))
+    pairs = lookups.left_lookup(pairs, firsts.withColumnRenamed("publication", "gmei_entered"), "allocation_lei", "ns1_lei")
+    scored = risk.score_pairs(pairs, as_of)
+    return risk.normalise(scored, risk.stats_of_scored(scored))

@@ -158,6 +158,34 @@ def risk_factors(allocations: DataFrame, blocks: DataFrame, as_of, keep_block_id
     return joined.select(*cols)
 
 
+def score_pairs(pairs: DataFrame, as_of, keep: list[str] | None = None) -> DataFrame:
+    """Score rows that already carry both sides: price, amount, gmei_entered, settlement_date
+    and base_product. Returns the factor columns and ``dk_risk`` (plus ``keep``)."""
+    v = value_risk_col(F.col("price"), F.col("amount"))
+    c = ctpty_risk_col(F.col("gmei_entered"))
+    p = product_risk_col(F.col("base_product"))
+    d = due_date_risk_col(F.col("settlement_date"), as_of)
+    return pairs.select(
+        "allocation_id",
+        v.cast("double").alias("value_risk"),
+        c.cast("int").alias("ctpty_risk"),
+        p.cast("double").alias("product_risk"),
+        d.cast("int").alias("due_date_risk"),
+        (v * p * d * c).cast("double").alias("dk_risk"),
+        *[F.col(k) for k in keep or []],
+    )
+
+
+def stats_of_scored(scored: DataFrame) -> DataFrame:
+    """One row of min, max, mean and sample deviation of ``dk_risk`` over scored rows."""
+    return scored.agg(
+        F.min("dk_risk").alias("min_dk_risk"),
+        F.max("dk_risk").alias("max_dk_risk"),
+        F.avg("dk_risk").alias("avg_dk_risk"),
+        F.stddev_samp("dk_risk").alias("stddev_risk"),
+    )
+
+
 def dk_risk(allocations: DataFrame, blocks: DataFrame, as_of, keep_block_id: bool = False) -> DataFrame:
     """Risk factors plus ``dk_risk``, their product (0 to 327.6)."""
     return risk_factors(allocations, blocks, as_of, keep_block_id)
