@@ -19,7 +19,7 @@ ENTITY_TEXT_COLUMNS = [
 ]
 
 
-def conform_entities(raw: DataFrame) -> DataFrame:
+def conform_entities(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Register extract -> typed entity rows.
 
     Parses the two ISO timestamps (NULL or '' gives NULL; other bad text fails), drops the
@@ -31,6 +31,7 @@ def conform_entities(raw: DataFrame) -> DataFrame:
     ]
     cols += [F.col(f"ns1_{c}").alias(c) for c in ENTITY_TEXT_COLUMNS]
     cols.append(F.col("ns1_relatedlei").alias("parent_lei"))
+    cols += [F.col(k) for k in keep or []]
     return raw.select(*cols)
 
 
