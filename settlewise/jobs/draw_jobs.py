@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from settlewise import DEFAULT_AS_OF, DEFAULT_SEED
 from settlewise.functions.ids import SYSTEM_ID_PREFIXES, uuid4
 from settlewise.functions.parsing import try_iso_timestamp
-from settlewise.operators import calendars, columns, defects, domains, impute, numbering, sampling
+from settlewise.operators import calendars, columns, defects, impute, numbering, sampling
 from settlewise.schemas import RAW_ENTITY_COLUMNS
 from settlewise.sources.tables import ROW_KEY, read_table
 
@@ -181,10 +181,10 @@ def pick_from_domain(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_S
     """Per served block, a product-matched (asset class, sub-product) and a currency, drawn uniformly."""
     booked = read_table(spark, tables_dir, "block_extract")
     rows = read_table(spark, tables_dir, "served_blocks", keyed=True).select(ROW_KEY, "block_trade_id", "base_product")
-    pairs = domains.distinct_domain(booked, ["base_product", "asset_class", "sub_product"])
-    rows = sampling.pick_uniform(rows, pairs, ["asset_class", "sub_product"], seed, "pick:product", [F.col(ROW_KEY)], ["base_product"])
-    currencies = domains.distinct_domain(booked, ["currency"])
-    rows = sampling.pick_uniform(rows, currencies, ["currency"], seed, "pick:currency", [F.col(ROW_KEY)])
+    rows = sampling.pick_many(rows, [
+        sampling.DomainDraw(booked, ["asset_class", "sub_product"], "pick:product", [F.col(ROW_KEY)], group=["base_product"]),
+        sampling.DomainDraw(booked, ["currency"], "pick:currency", [F.col(ROW_KEY)]),
+    ], seed)
     return rows.select("block_trade_id", "base_product", "asset_class", "sub_product", "currency")
 
 

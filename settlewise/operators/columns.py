@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlewise.functions.draws import rnd, uniform
-from settlewise.functions.ids import SYSTEM_ID_PREFIXES, short_id, uuid4
+from settlewise.functions.ids import SYSTEM_ID_PREFIXES, short_id
 from settlewise.functions.times import as_date, business_time, update_instant, window_instant
 from settlewise.operators.calendars import business_calendar_range, draw_weekday, months_before
 

@@ -213,3 +213,21 @@ def test_draws_repeatable(spark, sf_dir):
     a = sorted(map(tuple, dj.sample_exact_fraction(spark, sf_dir).collect()), key=repr)
     b = sorted(map(tuple, dj.sample_exact_fraction(spark, sf_dir).collect()), key=repr)
     assert a == b
+
+
+def test_array_and_join_draws_agree_on_laws(spark, sf_dir):
+    from settlewise.operators import sampling
+
+    booked = spark.read.parquet(f"{sf_dir}/block_extract.parquet")
+    rows = spark.read.parquet(f"{sf_dir}/served_blocks.parquet").select("block_trade_id", "base_product")
+    spec = [sampling.DomainDraw(booked, ["asset_class", "sub_product"], "t", [F.col("block_trade_id")], group=["base_product"])]
+    via_array = sampling.pick_many(rows, spec, 42).collect()
+    via_join = sampling.pick_many(rows, spec, 42, max_array=0).collect()
+    pairs = {tuple(r) for r in booked.select("base_product", "asset_class", "sub_product").distinct().collect()}
+    for picked in (via_array, via_join):
+        assert len(picked) == rows.count()
+        for r in picked:
+            if any(p[0] == r["base_product"] for p in pairs):
+                assert (r["base_product"], r["asset_class"], r["sub_product"]) in pairs
+            else:
+                assert r["asset_class"] is None
