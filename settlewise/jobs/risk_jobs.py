@@ -18,7 +18,7 @@ from settlewise.operators import analytics, conform, lookups, risk
 from settlewise.sources.tables import read_table
 
 # ---------------------------------------------------------------------------------------
-# Reference SQL. The scored CTE scores every (allocation, block) pair as of 2017-03-12.
+# SQL statements of the results. The scored CTE scores every (allocation, block) pair as of 2017-03-12.
 # ---------------------------------------------------------------------------------------
 
 VALUE_RISK_CASE = """
@@ -398,3 +398,37 @@ def risk_report_from_extracts(spark: SparkSession, tables_dir: str, as_of=EXTRAC
     pairs = lookups.left_lookup(pairs, firsts.withColumnRenamed("publication", "gmei_entered"), "allocation_lei", "ns1_lei")
     scored = risk.score_pairs(pairs, as_of)
     return risk.normalise(scored, risk.stats_of_scored(scored))
+
+
+_ROLLUP_BASE = f"""
+SELECT a.allocation_lei, CAST(a.settlement_date AS DATE) AS settlement_day, a.price * a.amount AS notional,
+       a.settlement_confirm_number IS NULL AS unconfirmed,
+       CAST({VALUE_RISK_CASE} * {PRODUCT_RISK_CASE} * {DUE_DATE_RISK_CASE} * (CASE WHEN a.gmei_entered IS NULL THEN 2 ELSE 1 END) AS DOUBLE) AS dk_risk,
+       a.gmei_entered IS NULL AS unknown, {DUE_DATE_RISK_CASE} = 6 AS overdue
+FROM served_allocations a JOIN served_blocks b ON a.block_trade_id = b.block_trade_id
+"""
+
+COUNTERPARTY_EXPOSURE_SQL = f"""
+SELECT allocation_lei, count(*) AS allocations, sum(notional) AS total_notional, sum(dk_risk) AS total_dk_risk,
+       avg(dk_risk) AS avg_dk_risk, count(*) FILTER (WHERE unknown) AS unknown_ctpty,
+       count(*) FILTER (WHERE unconfirmed) AS unconfirmed
+FROM ({_ROLLUP_BASE}) GROUP BY allocation_lei
+"""
+
+RISK_BY_SETTLEMENT_DAY_SQL = f"""
+SELECT settlement_day, count(*) AS allocations, sum(dk_risk) AS total_dk_risk, avg(dk_risk) AS avg_dk_risk,
+       count(*) FILTER (WHERE overdue) AS overdue, count(*) FILTER (WHERE unconfirmed) AS unconfirmed
+FROM ({_ROLLUP_BASE}) GROUP BY settlement_day
+"""
+
+
+def counterparty_exposure(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Settlement follow-up per counterparty: allocations, notional, DK risk, open items."""
+    a, b = served_tables(spark, tables_dir)
+    return analytics.counterparty_exposure(a, b, as_of)
+
+
+def risk_by_settlement_day(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """DK risk and open items per settlement date, to plan the settlement desk's days."""
+    a, b = served_tables(spark, tables_dir)
+    return analytics.risk_by_settlement_day(a, b, as_of)

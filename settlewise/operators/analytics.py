@@ -118,3 +118,45 @@ def attach_global_stats(allocations: DataFrame) -> DataFrame:
         F.avg("notional").alias("avg_notional"),
     )
     return with_notional.crossJoin(F.broadcast(stats))
+
+
+def _rollup_via_blocks(allocations: DataFrame, blocks: DataFrame, as_of, keys: list, names: list[str]) -> DataFrame:
+    """Risk rolled up by allocation-side ``keys``: allocation rows are summed per
+    (block id, keys) before the block join, so a hot block is a handful of rows per key."""
+    v = risk.value_risk_col(F.col("price"), F.col("amount"))
+    c = risk.ctpty_risk_col(F.col("gmei_entered"))
+    d = risk.due_date_risk_col(F.col("settlement_date"), as_of)
+    a = allocations.select(
+        "block_trade_id", *[k.alias(n) for k, n in zip(keys, names)],
+        (v * c * d).alias("__x"),
+        risk.notional(F.col("price"), F.col("amount")).alias("__notional"),
+        (c == 2).alias("__unknown"), (d == risk.DUE_OVERDUE).alias("__overdue"),
+        F.col("settlement_confirm_number").isNull().alias("__unconfirmed"),
+    )
+    per = a.groupBy("block_trade_id", *names).agg(
+        F.count(F.lit(1)).alias("__n"), F.sum("__x").alias("__sx"), F.sum("__notional").alias("__sn"),
+        F.count_if("__unknown").alias("__u"), F.count_if("__overdue").alias("__o"),
+        F.count_if("__unconfirmed").alias("__c"),
+    )
+    b = blocks.select("block_trade_id", risk.product_risk_col(F.col("base_product")).alias("__w"))
+    return per.join(b, "block_trade_id").groupBy(*names).agg(
+        F.sum("__n").cast("long").alias("allocations"),
+        F.sum("__sn").alias("total_notional"),
+        F.sum(F.col("__w") * F.col("__sx")).cast("double").alias("total_dk_risk"),
+        F.sum("__u").cast("long").alias("unknown_ctpty"),
+        F.sum("__o").cast("long").alias("overdue"),
+        F.sum("__c").cast("long").alias("unconfirmed"),
+    ).withColumn("avg_dk_risk", F.col("total_dk_risk") / F.col("allocations"))
+
+
+def counterparty_exposure(allocations: DataFrame, blocks: DataFrame, as_of) -> DataFrame:
+    """Per allocation LEI (NULL and '' are groups): rows, notional, DK risk and follow-ups."""
+    out = _rollup_via_blocks(allocations, blocks, as_of, [F.col("allocation_lei")], ["allocation_lei"])
+    return out.select("allocation_lei", "allocations", "total_notional", "total_dk_risk", "avg_dk_risk",
+                      "unknown_ctpty", "unconfirmed")
+
+
+def risk_by_settlement_day(allocations: DataFrame, blocks: DataFrame, as_of) -> DataFrame:
+    """Per settlement date: rows, DK risk, overdue and unconfirmed allocations."""
+    out = _rollup_via_blocks(allocations, blocks, as_of, [F.col("settlement_date").cast("date")], ["settlement_day"])
+    return out.select("settlement_day", "allocations", "total_dk_risk", "avg_dk_risk", "overdue", "unconfirmed")

@@ -9,7 +9,7 @@ from settlewise.operators import risk
 from compare import assert_same_rows
 from conftest import duck
 
-ORACLE_CASES = [
+SQL_CASES = [
     (risk_jobs.value_risk, risk_jobs.VALUE_RISK_SQL),
     (risk_jobs.ctpty_risk, risk_jobs.CTPTY_RISK_SQL),
     (risk_jobs.product_risk, risk_jobs.PRODUCT_RISK_SQL),
@@ -26,10 +26,12 @@ ORACLE_CASES = [
     (risk_jobs.unconfirmed_due_soon, risk_jobs.UNCONFIRMED_DUE_SOON_SQL),
     (risk_jobs.attach_global_stats, risk_jobs.ATTACH_GLOBAL_STATS_SQL),
     (risk_jobs.attach_block, risk_jobs.ATTACH_BLOCK_SQL),
+    (risk_jobs.counterparty_exposure, risk_jobs.COUNTERPARTY_EXPOSURE_SQL),
+    (risk_jobs.risk_by_settlement_day, risk_jobs.RISK_BY_SETTLEMENT_DAY_SQL),
 ]
 
 
-@pytest.mark.parametrize("job,sql", ORACLE_CASES, ids=[c[0].__name__ for c in ORACLE_CASES])
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
 def test_matches_sql(spark, request, which, job, sql):
     tables_dir = request.getfixturevalue(which)
