@@ -18,6 +18,9 @@ from settlewise.session import work_root
 from settlewise.sources.tables import read_table, table_path
 from settlewise.streaming import risk_stream
 
+# Files taken per micro-batch, so one batch never has to hold a whole backlog.
+MAX_FILES_PER_BATCH = 1000
+
 STREAMING_RISK_SCORES_SQL = DK_RISK_SQL
 
 STREAMING_RISK_STATS_SQL = SCORED_CTE + """
@@ -37,7 +40,8 @@ def streaming_risk_scores(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS
     source = table_path(tables_dir, "served_allocations")
     root = _root(spark, source, as_of, "scores")
     blocks = read_table(spark, tables_dir, "served_blocks")
-    query = risk_stream.start_risk_scores(spark, source, blocks, as_of, f"{root}/sink", f"{root}/checkpoint")
+    query = risk_stream.start_risk_scores(spark, source, blocks, as_of, f"{root}/sink", f"{root}/checkpoint",
+                                          max_files_per_trigger=MAX_FILES_PER_BATCH)
     query.awaitTermination()
     return risk_stream.read_scores(spark, f"{root}/sink")
 
@@ -47,6 +51,7 @@ def streaming_risk_stats(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_
     source = table_path(tables_dir, "served_allocations")
     root = _root(spark, source, as_of, "stats")
     blocks = read_table(spark, tables_dir, "served_blocks")
-    query = risk_stream.start_risk_stats(spark, source, blocks, as_of, f"{root}/stats", f"{root}/checkpoint")
+    query = risk_stream.start_risk_stats(spark, source, blocks, as_of, f"{root}/stats", f"{root}/checkpoint",
+                                         max_files_per_trigger=MAX_FILES_PER_BATCH)
     query.awaitTermination()
     return risk_stream.read_stats(spark, f"{root}/stats")

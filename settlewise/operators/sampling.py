@@ -112,8 +112,9 @@ def daily_pool(
     entered = entered.withColumn("__rank_u", uniform(seed, "pool:keep", F.col("day_index"), F.col(key)))
     w = Window.partitionBy("day_index").orderBy("__rank_u", key)
     kept = entered.withColumn("pool_index", F.row_number().over(w)).filter(F.col("pool_index") <= k)
-    sizes = kept.groupBy("day_index").agg(F.count(F.lit(1)).alias("pool_size"))
-    return kept.join(sizes, "day_index").drop("__rank_u")
+    # The pool size reuses the day partitioning of the ranking: no second pass or shuffle.
+    kept = kept.withColumn("pool_size", F.count(F.lit(1)).over(Window.partitionBy("day_index")))
+    return kept.drop("__rank_u")
 
 
 # Largest domain (distinct tuples) drawn from through a broadcast array; larger domains are
