@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 # (broadcast when a side turns out small, splits skewed partitions of the hot block).
 TUNED_CONF = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
