@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from settlewise import DEFAULT_AS_OF, DEFAULT_SEED
 from settlewise.functions.ids import SYSTEM_ID_PREFIXES, uuid4
 from settlewise.functions.parsing import try_iso_timestamp
-from settlewise.operators import calendars, columns, defects, impute, numbering, sampling
+from settlewise.operators import analytics, calendars, columns, defects, impute, numbering, sampling
 from settlewise.schemas import RAW_ENTITY_COLUMNS
 from settlewise.sources.tables import ROW_KEY, read_table
 
@@ -232,3 +232,11 @@ def add_ordinal(spark: SparkSession, tables_dir: str) -> DataFrame:
     stated = ["allocation_tradedatetime", "allocation_id", "block_trade_id", "amount", "price"]
     order = [F.col(c).asc_nulls_last() for c in stated + [c for c in a.columns if c not in stated]]
     return numbering.add_ordinal(a, order).select(F.col("ordinal").cast("long"), "allocation_id", "allocation_tradedatetime")
+
+
+def imputation_audit(spark: SparkSession, tables_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Audit of the imputation defect: per day of month, empty LEIs, imputed ones, the rate."""
+    a = read_table(spark, tables_dir, "served_allocations", keyed=True)
+    a = a.withColumn("was_empty", F.coalesce(F.col("allocation_lei") == "", F.lit(False)))
+    e = read_table(spark, tables_dir, "entity_extract")
+    return analytics.imputation_audit(impute.impute_counterparty(a, e, "ns1_lei", seed, F.col(ROW_KEY)))

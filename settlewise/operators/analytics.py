@@ -160,3 +160,23 @@ def risk_by_settlement_day(allocations: DataFrame, blocks: DataFrame, as_of) ->
     """Per settlement date: rows, DK risk, overdue and unconfirmed allocations."""
     out = _rollup_via_blocks(allocations, blocks, as_of, [F.col("settlement_date").cast("date")], ["settlement_day"])
     return out.select("settlement_day", "allocations", "total_dk_risk", "avg_dk_risk", "overdue", "unconfirmed")
+
+
+def imputation_audit(imputed: DataFrame, ts_col: str = "allocation_tradedatetime") -> DataFrame:
+    """Per day of month: rows with an empty account LEI, how many were imputed, and the rate
+    beside the gate's expected pass rate min(1, (69.5 + day) / 100).
+
+    ``imputed`` is the output of counterparty imputation with ``was_empty`` marking rows
+    whose LEI was '' before it.
+    """
+    day = F.dayofmonth(F.col(ts_col))
+    empty = imputed.filter(F.col("was_empty"))
+    out = empty.groupBy(day.alias("day_of_month")).agg(
+        F.count(F.lit(1)).cast("long").alias("empty_rows"),
+        F.count_if("manual_lei").cast("long").alias("imputed"),
+    )
+    return out.select(
+        "day_of_month", "empty_rows", "imputed",
+        (F.col("imputed") / F.col("empty_rows")).alias("imputed_share"),
+        F.least(F.lit(1.0), (F.lit(69.5) + F.col("day_of_month")) / F.lit(100.0)).alias("expected_share"),
+    )

@@ -231,3 +231,12 @@ def test_array_and_join_draws_agree_on_laws(spark, sf_dir):
                 assert (r["base_product"], r["asset_class"], r["sub_product"]) in pairs
             else:
                 assert r["asset_class"] is None
+
+
+def test_imputation_audit_tracks_gate(spark, bench_dir):
+    rows = dj.imputation_audit(spark, bench_dir).collect()
+    assert rows
+    for r in rows:
+        assert r["imputed"] <= r["empty_rows"]
+        if r["empty_rows"] >= 1000:
+            assert abs(r["imputed_share"] - r["expected_share"]) < 0.03
