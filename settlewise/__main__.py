@@ -1,6 +1,6 @@
 """Run one job from the command line and write its result.
 
-    spark-submit -m settlewise risk_jobs.risk_publish /data/tables /data/out/risk_report
+    spark-submit --py-files settlewise.zip settlewise/__main__.py risk_jobs.risk_publish /data/tables /data/out
     python -m settlewise pipeline_jobs.future_regen /data/tables /data/out/future --format parquet
 
 The job is named as ``<module>.<function>`` inside ``settlewise.jobs``; it receives the
