@@ -145,8 +145,12 @@ def build_allocations(raw: DataFrame, key: str, blocks: DataFrame, block_key: st
         "settlement_date": t + F.make_dt_interval(F.lit(SETTLEMENT_DAYS)),
         **conf,
     })
-    entered = entered_by_lei(master)
-    pairs = lookups.left_lookup(pairs, entered, "allocation_lei", "lei").withColumnRenamed("entered", "gmei_entered")
+    # Registration time: looked up for the LEI each row ends with. An imputed LEI always
+    # comes from the master; a row left without one keeps the time of its original LEI.
+    # One lookup after imputation replaces a lookup before it plus a refresh after it.
+    pairs = pairs.withColumn("__orig_lei", F.col("allocation_lei"))
     pairs = impute.impute_counterparty(pairs, master, "lei", seed, pk)
-    pairs = lookups.refresh_from_lookup(pairs, entered, "allocation_lei", "lei", "gmei_entered", "entered")
+    pairs = pairs.withColumn("__lk", F.coalesce(F.col("allocation_lei"), F.col("__orig_lei")))
+    entered = entered_by_lei(master)
+    pairs = lookups.left_lookup(pairs, entered, "__lk", "lei").withColumnRenamed("entered", "gmei_entered")
     return pairs.select(*ALLOCATION_COLUMNS, F.col("__pk").alias(ROW_ID))
