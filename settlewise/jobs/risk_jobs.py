@@ -193,14 +193,14 @@ def value_risk(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> Dat
     return a.select(
         "allocation_id",
         risk.notional(F.col("price"), F.col("amount")).alias("notional"),
-        risk.value_risk_col(F.col("price"), F.col("amount")).cast("double").alias("value_risk"),
+        risk.value_risk_col("price", "amount").cast("double").alias("value_risk"),
     )
 
 
 def ctpty_risk(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """2 when an allocation's own counterparty has no bank registration time, else 1."""
     a, _ = served_tables(spark, tables_dir)
-    return a.select("allocation_id", risk.ctpty_risk_col(F.col("gmei_entered")).cast("int").alias("ctpty_risk"))
+    return a.select("allocation_id", risk.ctpty_risk_col("gmei_entered").cast("int").alias("ctpty_risk"))
 
 
 def product_risk(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -208,7 +208,7 @@ def product_risk(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> D
     _, b = served_tables(spark, tables_dir)
     return b.select(
         "block_trade_id", "base_product",
-        risk.product_risk_col(F.col("base_product")).cast("double").alias("product_risk"),
+        risk.product_risk_col("base_product").cast("double").alias("product_risk"),
     )
 
 
@@ -218,7 +218,7 @@ def due_date_risk(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) ->
     return a.select(
         "allocation_id",
         risk.days_until(F.col("settlement_date"), as_of).cast("int").alias("days_left"),
-        risk.due_date_risk_col(F.col("settlement_date"), as_of).cast("int").alias("due_date_risk"),
+        risk.due_date_risk_col("settlement_date", as_of).cast("int").alias("due_date_risk"),
     )
 
 

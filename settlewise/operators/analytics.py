@@ -20,11 +20,11 @@ def risk_by_desk_product(allocations: DataFrame, blocks: DataFrame, as_of) -> Da
     """
     a = allocations.select(
         "block_trade_id",
-        (risk.value_risk_col(F.col("price"), F.col("amount"))
-         * risk.ctpty_risk_col(F.col("gmei_entered"))
-         * risk.due_date_risk_col(F.col("settlement_date"), as_of)).alias("__x"),
-        risk.ctpty_risk_col(F.col("gmei_entered")).alias("__c"),
-        risk.due_date_risk_col(F.col("settlement_date"), as_of).alias("__d"),
+        (risk.value_risk_col("price", "amount")
+         * risk.ctpty_risk_col("gmei_entered")
+         * risk.due_date_risk_col("settlement_date", as_of)).alias("__x"),
+        risk.ctpty_risk_col("gmei_entered").alias("__c"),
+        risk.due_date_risk_col("settlement_date", as_of).alias("__d"),
     )
     per_block = a.groupBy("block_trade_id").agg(
         F.count(F.lit(1)).alias("__n"),
@@ -34,7 +34,7 @@ def risk_by_desk_product(allocations: DataFrame, blocks: DataFrame, as_of) -> Da
     )
     b = blocks.select(
         "block_trade_id", "trading_desk", "base_product",
-        risk.product_risk_col(F.col("base_product")).alias("__w"),
+        risk.product_risk_col("base_product").alias("__w"),
     )
     rolled = per_block.join(b, "block_trade_id").groupBy("trading_desk", "base_product").agg(
         F.sum("__n").alias("allocations"),
@@ -123,9 +123,9 @@ def attach_global_stats(allocations: DataFrame) -> DataFrame:
 def _rollup_via_blocks(allocations: DataFrame, blocks: DataFrame, as_of, keys: list, names: list[str]) -> DataFrame:
     """Risk rolled up by allocation-side ``keys``: allocation rows are summed per
     (block id, keys) before the block join, so a hot block is a handful of rows per key."""
-    v = risk.value_risk_col(F.col("price"), F.col("amount"))
-    c = risk.ctpty_risk_col(F.col("gmei_entered"))
-    d = risk.due_date_risk_col(F.col("settlement_date"), as_of)
+    v = risk.value_risk_col("price", "amount")
+    c = risk.ctpty_risk_col("gmei_entered")
+    d = risk.due_date_risk_col("settlement_date", as_of)
     a = allocations.select(
         "block_trade_id", *[k.alias(n) for k, n in zip(keys, names)],
         (v * c * d).alias("__x"),
@@ -138,7 +138,7 @@ def _rollup_via_blocks(allocations: DataFrame, blocks: DataFrame, as_of, keys: l
         F.count_if("__unknown").alias("__u"), F.count_if("__overdue").alias("__o"),
         F.count_if("__unconfirmed").alias("__c"),
     )
-    b = blocks.select("block_trade_id", risk.product_risk_col(F.col("base_product")).alias("__w"))
+    b = blocks.select("block_trade_id", risk.product_risk_col("base_product").alias("__w"))
     return per.join(b, "block_trade_id").groupBy(*names).agg(
         F.sum("__n").cast("long").alias("allocations"),
         F.sum("__sn").alias("total_notional"),

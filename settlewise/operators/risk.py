@@ -15,12 +15,10 @@ side and no allocation row is shuffled to compute them.
 
 from __future__ import annotations
 
-from decimal import Decimal
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlewise.functions.times import days_until
+from settlewise.functions.times import as_date, days_until
 
 # Inclusive upper bounds of the notional (price x amount) and the value risk of each band;
 # a notional above the last bound scores 7, a NULL notional 0.
@@ -80,62 +78,68 @@ REPORT_SCALE = 20
 FACTOR_TYPE = "decimal(4,1)"
 
 
-def _dec(text: str) -> Column:
-    return F.lit(Decimal(text)).cast(FACTOR_TYPE)
+def _dec(text: str) -> str:
+    return f"CAST({text} AS {FACTOR_TYPE.upper()})"
 
 
 def notional(price: Column, amount: Column) -> Column:
     return price * amount
 
 
-def value_risk_col(price: Column, amount: Column) -> Column:
-    n = notional(price, amount)
-    expr = F.when(n.isNull(), _dec("0"))
-    for bound, score in VALUE_BANDS:
-        expr = expr.when(n <= F.lit(float(bound)), _dec(score))
-    return expr.otherwise(_dec(VALUE_ABOVE_BANDS))
+# Each factor is one SQL expression built from the tables above, so Spark parses and
+# analyses it once per use instead of once per nested Column call.
 
+def value_risk_sql(price: str = "price", amount: str = "amount") -> str:
+    n = f"(({price}) * ({amount}))"
+    bands = " ".join(f"WHEN {n} <= {bound} THEN {_dec(score)}" for bound, score in VALUE_BANDS)
+    return f"CASE WHEN {n} IS NULL THEN {_dec('0')} {bands} ELSE {_dec(VALUE_ABOVE_BANDS)} END"
 
-def ctpty_risk_col(gmei_entered: Column) -> Column:
-    return F.when(gmei_entered.isNull(), F.lit(2)).otherwise(F.lit(1))
 
+def ctpty_risk_sql(gmei_entered: str = "gmei_entered") -> str:
+    return f"CASE WHEN ({gmei_entered}) IS NULL THEN 2 ELSE 1 END"
 
-def _weight_map() -> Column:
-    pairs = []
-    for product, weight in PRODUCT_WEIGHTS.items():
-        pairs += [F.lit(product), _dec(weight)]
-    return F.create_map(*pairs)
 
+def product_risk_sql(base_product: str = "base_product") -> str:
+    entries = ", ".join("'{}', {}".format(name.replace("'", "''"), _dec(w)) for name, w in PRODUCT_WEIGHTS.items())
+    return (f"CASE WHEN ({base_product}) IS NULL THEN {_dec('0')} "
+            f"ELSE coalesce(try_element_at(map({entries}), {base_product}), {_dec('0')}) END")
 
-def product_risk_col(base_product: Column) -> Column:
-    return F.when(base_product.isNull(), _dec("0")).otherwise(
-        F.coalesce(F.try_element_at(_weight_map(), base_product), _dec("0"))
-    )
 
+def due_date_risk_sql(settlement_date: str, as_of) -> str:
+    d = f"datediff(CAST(({settlement_date}) AS DATE), DATE'{as_date(as_of).isoformat()}')"
+    return (f"CASE WHEN {d} < 0 THEN {DUE_OVERDUE} WHEN {d} = 0 THEN {DUE_TODAY} WHEN {d} = 1 THEN {DUE_TOMORROW} "
+            f"WHEN {d} IN (2, 3) THEN {DUE_SOON} ELSE {DUE_LATER} END")
 
-def due_date_risk_col(settlement_date: Column, as_of) -> Column:
-    d = days_until(settlement_date, as_of)
-    return (
-        F.when(d < 0, F.lit(DUE_OVERDUE))
-        .when(d == 0, F.lit(DUE_TODAY))
-        .when(d == 1, F.lit(DUE_TOMORROW))
-        .when(d.isin(2, 3), F.lit(DUE_SOON))
-        .otherwise(F.lit(DUE_LATER))
-    )
+
+def value_risk_col(price: str = "price", amount: str = "amount") -> Column:
+    """Value risk of the notional ``price * amount`` (SQL expressions of the row)."""
+    return F.expr(value_risk_sql(price, amount))
+
+
+def ctpty_risk_col(gmei_entered: str = "gmei_entered") -> Column:
+    return F.expr(ctpty_risk_sql(gmei_entered))
+
+
+def product_risk_col(base_product: str = "base_product") -> Column:
+    return F.expr(product_risk_sql(base_product))
+
+
+def due_date_risk_col(settlement_date: str, as_of) -> Column:
+    return F.expr(due_date_risk_sql(settlement_date, as_of))
 
 
 def _alloc_side(allocations: DataFrame, as_of) -> DataFrame:
     return allocations.select(
         "allocation_id",
         "block_trade_id",
-        value_risk_col(F.col("price"), F.col("amount")).alias("__v"),
-        ctpty_risk_col(F.col("gmei_entered")).alias("ctpty_risk"),
-        due_date_risk_col(F.col("settlement_date"), as_of).alias("due_date_risk"),
+        value_risk_col("price", "amount").alias("__v"),
+        ctpty_risk_col("gmei_entered").alias("ctpty_risk"),
+        due_date_risk_col("settlement_date", as_of).alias("due_date_risk"),
     )
 
 
 def _block_side(blocks: DataFrame) -> DataFrame:
-    return blocks.select("block_trade_id", product_risk_col(F.col("base_product")).alias("__p"))
+    return blocks.select("block_trade_id", product_risk_col("base_product").alias("__p"))
 
 
 def risk_factors(allocations: DataFrame, blocks: DataFrame, as_of, keep_block_id: bool = False) -> DataFrame:
@@ -161,10 +165,10 @@ def risk_factors(allocations: DataFrame, blocks: DataFrame, as_of, keep_block_id
 def score_pairs(pairs: DataFrame, as_of, keep: list[str] | None = None) -> DataFrame:
     """Score rows that already carry both sides: price, amount, gmei_entered, settlement_date
     and base_product. Returns the factor columns and ``dk_risk`` (plus ``keep``)."""
-    v = value_risk_col(F.col("price"), F.col("amount"))
-    c = ctpty_risk_col(F.col("gmei_entered"))
-    p = product_risk_col(F.col("base_product"))
-    d = due_date_risk_col(F.col("settlement_date"), as_of)
+    v = value_risk_col("price", "amount")
+    c = ctpty_risk_col("gmei_entered")
+    p = product_risk_col("base_product")
+    d = due_date_risk_col("settlement_date", as_of)
     return pairs.select(
         "allocation_id",
         v.cast("double").alias("value_risk"),

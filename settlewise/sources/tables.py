@@ -36,8 +36,8 @@ def bind_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Rename and cast columns by position to ``schema``, as an external table binds files."""
     if len(df.columns) < len(schema.fields):
         raise ValueError(f"expected {len(schema.fields)} columns, found {len(df.columns)}")
-    return df.select(
-        *[F.col(f"`{src}`").cast(field.dataType).alias(field.name)
+    return df.selectExpr(
+        *[f"CAST(`{src}` AS {field.dataType.simpleString()}) AS `{field.name}`"
           for src, field in zip(df.columns, schema.fields)]
     )
 

@@ -41,13 +41,13 @@ def test_matches_sql(spark, request, which, job, sql):
 def test_band_edges(spark):
     rows = [(-5.0,), (100.0,), (100.01,), (1e9,), (1e9 + 1,), (None,)]
     df = spark.createDataFrame(rows, "notional double")
-    got = [r[0] for r in df.select(risk.value_risk_col(F.col("notional"), F.lit(1.0)).cast("double")).collect()]
+    got = [r[0] for r in df.select(risk.value_risk_col("notional", "1.0").cast("double")).collect()]
     assert got == [1.0, 1.0, 1.2, 6.0, 7.0, 0.0]
 
 
 def test_product_weights(spark):
     df = spark.createDataFrame([("Spot",), ("Other",), ("spot",), ("Spot ",), (None,)], "p string")
-    got = [r[0] for r in df.select(risk.product_risk_col(F.col("p")).cast("double")).collect()]
+    got = [r[0] for r in df.select(risk.product_risk_col("p").cast("double")).collect()]
     assert got == [1.0, 3.9, 0.0, 0.0, 0.0]
 
 
@@ -56,7 +56,7 @@ def test_due_date_edges(spark):
     days = [-1, 0, 1, 2, 3, 4]
     rows = [(as_of + dt.timedelta(days=d, hours=11),) for d in days] + [(None,)]
     df = spark.createDataFrame(rows, "s timestamp_ntz")
-    got = [r[0] for r in df.select(risk.due_date_risk_col(F.col("s"), as_of)).collect()]
+    got = [r[0] for r in df.select(risk.due_date_risk_col("s", as_of)).collect()]
     assert got == [6, 5, 4, 3, 3, 1, 1]
 
 
