@@ -27,7 +27,7 @@ from settlewise.schemas import (
 )
 from settlewise.session import work_root
 from settlewise.sources import delimited, stage
-from settlewise.sources.tables import ROW_KEY, read_table
+from settlewise.sources.tables import ROW_KEY, read_extract
 
 log = logging.getLogger("settlewise")
 
@@ -50,7 +50,7 @@ def _publish(df: DataFrame, root: str, name: str, cols: list[str], export: bool
 
 
 def _master(spark, tables_dir, root, as_of, seed) -> DataFrame:
-    raw = read_table(spark, tables_dir, "entity_extract", keyed=True)
+    raw = read_extract(spark, tables_dir, "entity_extract", keyed=True)
     master = base_build.build_entity_master(raw, ROW_KEY, as_of, seed)
     columns.require_unique(master, list(SYSTEM_ID_PREFIXES), "system id")
     out = _publish(master, root, "entity_master", ENTITY_COLUMNS, export=True)
@@ -62,21 +62,20 @@ def _master(spark, tables_dir, root, as_of, seed) -> DataFrame:
 
 
 def _blocks(spark, tables_dir, root, master, seed) -> DataFrame:
-    raw = read_table(spark, tables_dir, "block_extract", keyed=True)
+    raw = read_extract(spark, tables_dir, "block_extract", keyed=True)
     out = _publish(base_build.build_blocks(raw, ROW_KEY, master, seed), root, "blocks", BLOCK_COLUMNS, export=True)
     log.info("blocks without a master entity: %d", out.filter(F.col("gmei_entered").isNull()).count())
     return out
 
 
 def _repair(spark, root, master, blocks, as_of, seed):
-    m, b = base_build.repair_entities(master, blocks, as_of, seed)
-    m = _publish(m, root, "entity_master_repaired", ENTITY_COLUMNS)
-    b = _publish(b, root, "blocks_refreshed", BLOCK_COLUMNS, export=True)
+    m = _publish(base_build.complete_master(master, blocks, as_of, seed), root, "entity_master_repaired", ENTITY_COLUMNS)
+    b = _publish(base_build.refresh_blocks(blocks, m), root, "blocks_refreshed", BLOCK_COLUMNS, export=True)
     return m, b
 
 
 def _allocations(spark, tables_dir, root, master, seed) -> DataFrame:
-    raw = read_table(spark, tables_dir, "allocation_extract", keyed=True)
+    raw = read_extract(spark, tables_dir, "allocation_extract", keyed=True)
     blocks = stage.read_current(spark, root, "blocks_refreshed")
     allocs = base_build.build_allocations(raw, ROW_KEY, blocks, base_build.ROW_ID, master, seed)
     out = _publish(allocs, root, "allocations", ALLOCATION_COLUMNS, export=True)
@@ -127,7 +126,7 @@ def base_allocation_build(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS
 
 
 def _register_pool(spark, tables_dir) -> DataFrame:
-    e = read_table(spark, tables_dir, "entity_extract", keyed=True)
+    e = read_extract(spark, tables_dir, "entity_extract", keyed=True)
     return e.filter(F.col("ns1_lei").isNotNull()).select(
         ROW_KEY, F.col("ns1_lei").alias("lei"), F.col("ns1_legalname").alias("legalname"),
         try_iso_timestamp(F.col("publicationdatetime")).alias("entered"),
@@ -141,7 +140,7 @@ def generate_blocks(spark: SparkSession, tables_dir: str, start=GENERATION_START
     Counterparties come from daily pools of the register (publication as entered time).
     Written as the ``generated_blocks`` stage table.
     """
-    booked = read_table(spark, tables_dir, "block_extract")
+    booked = read_extract(spark, tables_dir, "block_extract")
     gen = future.generate_blocks(booked, _register_pool(spark, tables_dir), ROW_KEY, start, seed, days_ahead)
     root = pipeline_root(spark, tables_dir)
     return _publish(gen, root, "generated_blocks", BLOCK_COLUMNS + ["day_index", "pair_index", "pairs"]).select(*BLOCK_COLUMNS)
@@ -150,7 +149,7 @@ def generate_blocks(spark: SparkSession, tables_dir: str, start=GENERATION_START
 def generate_allocations(spark: SparkSession, tables_dir: str, start=GENERATION_START, days_ahead: int = future.DAYS_AHEAD,
                          per_day: int = future.PER_DAY, seed: int = DEFAULT_SEED) -> DataFrame:
     """Future allocations: per day, blocks generated so far paired with registered counterparties."""
-    booked = read_table(spark, tables_dir, "block_extract")
+    booked = read_extract(spark, tables_dir, "block_extract")
     root = pipeline_root(spark, tables_dir)
     gen = _publish(future.generate_blocks(booked, _register_pool(spark, tables_dir), ROW_KEY, start, seed, days_ahead),
                    root, "generated_blocks", BLOCK_COLUMNS + ["day_index", "pair_index", "pairs"])

@@ -107,20 +107,31 @@ def backfill_entity_dates(master: DataFrame, as_of, seed: int) -> DataFrame:
     })
 
 
+def complete_master(master: DataFrame, blocks: DataFrame, as_of, seed: int) -> DataFrame:
+    """Add a stub per block LEI the master lacks, backfill missing dates, blank 5% of LEIs."""
+    full = master.unionByName(_stub_entities(blocks, master, as_of, seed))
+    full = backfill_entity_dates(full, as_of, seed)
+    return defects.blank_keys(full, "lei", BLANKED_FRACTION, seed, "uid").select(*ENTITY_COLUMNS)
+
+
+def refresh_blocks(blocks: DataFrame, master: DataFrame) -> DataFrame:
+    """Each block takes its LEI's bank-entered time where the LEI still matches the master."""
+    refreshed = lookups.refresh_from_lookup(blocks, entered_by_lei(master), "block_lei", "lei", "gmei_entered", "entered")
+    keep = [ROW_ID] if ROW_ID in blocks.columns else []
+    return refreshed.select(*BLOCK_COLUMNS, *keep)
+
+
 def repair_entities(master: DataFrame, blocks: DataFrame, as_of, seed: int) -> tuple[DataFrame, DataFrame]:
     """Complete the master from the blocks, degrade it, and refresh the blocks.
 
     Adds a stub per block LEI without a master entry, backfills missing dates, blanks the
     LEI on exactly 5% of entries (stubs included), then refreshes each block's
     registration time where its LEI still matches; other blocks keep their old time.
-    Returns (master, blocks).
+    Returns (master, blocks). Publishing the master before refreshing from it saves
+    computing it twice.
     """
-    full = master.unionByName(_stub_entities(blocks, master, as_of, seed))
-    full = backfill_entity_dates(full, as_of, seed)
-    full = defects.blank_keys(full, "lei", BLANKED_FRACTION, seed, "uid")
-    refreshed = lookups.refresh_from_lookup(blocks, entered_by_lei(full), "block_lei", "lei", "gmei_entered", "entered")
-    keep = [ROW_ID] if ROW_ID in blocks.columns else []
-    return full.select(*ENTITY_COLUMNS), refreshed.select(*BLOCK_COLUMNS, *keep)
+    full = complete_master(master, blocks, as_of, seed)
+    return full, refresh_blocks(blocks, full)
 
 
 def build_allocations(raw: DataFrame, key: str, blocks: DataFrame, block_key: str, master: DataFrame, seed: int) -> DataFrame:

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from settlewise.schemas import RAW_ALLOCATION_COLUMNS, RAW_BLOCK_COLUMNS, RAW_ENTITY_COLUMNS, all_text
+
 ROW_KEY = "_rk"
 
 
@@ -15,7 +17,8 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str, keyed: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, keyed: bool = False,
+               schema: T.StructType | None = None) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``.
 
     With ``keyed`` the frame gains ``_rk``, a stable identity of each physical row (file
@@ -23,7 +26,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, keyed: bool = Fa
     drawn for separately and a rerun over the same files draws the same values. The
     position comes from the parquet reader's ``_metadata.row_index``; it costs no shuffle.
     """
-    df = spark.read.parquet(table_path(tables_dir, name))
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    df = reader.parquet(table_path(tables_dir, name))
     if keyed:
         df = df.withColumn(
             ROW_KEY,
@@ -32,6 +36,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, keyed: bool = Fa
     return df
 
 
+def read_extract(spark: SparkSession, tables_dir: str, name: str, keyed: bool = False) -> DataFrame:
+    """Read a raw extract with its declared all-text schema (no type is ever inferred)."""
+    columns = {"entity_extract": RAW_ENTITY_COLUMNS, "block_extract": RAW_BLOCK_COLUMNS,
+               "allocation_extract": RAW_ALLOCATION_COLUMNS}[name]
+    return read_table(spark, tables_dir, name, keyed, schema=all_text(columns))
+
+
 def bind_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Rename and cast columns by position to ``schema``, as an external table binds files."""
     if len(df.columns) < len(schema.fields):

@@ -5,10 +5,6 @@ import pytest
 
 from settlewise.session import build_session
 
-TABLES = [
-    "entity_extract", "block_extract", "allocation_extract", "served_blocks", "served_allocations",
-]
-
 
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
@@ -53,13 +49,3 @@ def odd_dir():
 @pytest.fixture(scope="session")
 def bench_dir():
     return os.path.join(data_root(), "sf0.1")
-
-
-def duck(tables_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(tables_dir, f"{t}.parquet")
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con

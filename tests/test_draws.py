@@ -10,7 +10,7 @@ from settlewise.operators import impute, numbering
 from settlewise.operators.calendars import draw_weekday
 
 from compare import assert_same_rows
-from conftest import duck
+from sql_tables import duck
 
 
 @pytest.mark.parametrize("job,sql", [

@@ -8,7 +8,7 @@ from settlewise.jobs import extract_jobs as ej
 from settlewise.operators import conform, lookups, quality
 
 from compare import assert_same_rows
-from conftest import duck
+from sql_tables import duck
 
 CASES = [
     (ej.conform_entities, ej.CONFORM_ENTITIES_SQL, True),

@@ -10,7 +10,7 @@ from settlewise.session import work_root
 from settlewise.sources import delimited, stage
 
 from compare import assert_same_rows, sorted_rows
-from conftest import duck
+from sql_tables import duck
 
 
 @pytest.mark.parametrize("job,sql", [

@@ -7,7 +7,7 @@ from settlewise.jobs import risk_jobs
 from settlewise.operators import risk
 
 from compare import assert_same_rows
-from conftest import duck
+from sql_tables import duck
 
 SQL_CASES = [
     (risk_jobs.value_risk, risk_jobs.VALUE_RISK_SQL),

@@ -7,7 +7,7 @@ from settlewise.jobs import risk_jobs
 from settlewise.streaming import risk_stream
 
 from compare import assert_same_rows, sorted_rows
-from conftest import duck
+from sql_tables import duck
 
 
 def _split(spark, sf_dir, folder, parts):
