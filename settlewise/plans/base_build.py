@@ -24,6 +24,7 @@ from settlewise.functions.draws import uniform
 from settlewise.functions.ids import uuid4
 from settlewise.functions.times import business_time
 from settlewise.operators import columns, conform, defects, impute, lookups
+from settlewise.operators.skew import split_hot_join
 from settlewise.schemas import ALLOCATION_COLUMNS, BLOCK_COLUMNS, ENTITY_COLUMNS
 
 # Stable row identity carried by built tables, so later draws never depend on file layout.
@@ -144,7 +145,7 @@ def build_allocations(raw: DataFrame, key: str, blocks: DataFrame, block_key: st
     """
     typed = conform.conform_allocations(raw, keep=[key])
     b = blocks.select("block_trade_id", F.col("tradedatetime").alias("__block_time"), F.col(block_key).alias("__bkey"))
-    pairs = typed.join(b, "block_trade_id")
+    pairs = split_hot_join(typed, b, "block_trade_id")
     pk = F.concat_ws("|", F.col(key), F.col("__bkey"))
     t = F.col("__block_time")
     pairs = pairs.withColumn("__pk", pk)
