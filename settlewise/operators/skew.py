@@ -18,6 +18,25 @@ from pyspark.sql import functions as F
 HOT_SHARE = 0.01
 # Largest number of right-side rows of hot keys that may be broadcast.
 MAX_HOT_ROWS = 1_000_000
+# Left sides read from less than this many bytes of files are joined plainly: one task can
+# take even their hottest key, and counting keys would cost more than it saves.
+MIN_SPLIT_INPUT_BYTES = 64 << 20
+MAX_SIZED_FILES = 64
+
+
+def input_bytes(df: DataFrame) -> int | None:
+    """Total size of the files ``df`` reads, or None when that is not cheap to know."""
+    files = df.inputFiles()
+    if not files or len(files) > MAX_SIZED_FILES:
+        return None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
 
 
 def hot_keys(df: DataFrame, key: str, hot_share: float = HOT_SHARE) -> list:
@@ -33,11 +52,15 @@ def split_hot_join(left: DataFrame, right: DataFrame, key: str, how: str = "inne
                    hot_share: float = HOT_SHARE, max_hot_rows: int = MAX_HOT_ROWS) -> DataFrame:
     """``left.join(right, key, how)`` with the hot keys of ``left`` joined map-side.
 
-    ``how`` is 'inner' or 'left'. Streaming inputs, inputs without hot keys and hot keys
-    whose right-side rows exceed ``max_hot_rows`` use the plain join.
+    ``how`` is 'inner' or 'left'. Streaming inputs, small inputs (read from under
+    ``MIN_SPLIT_INPUT_BYTES`` of files), inputs without hot keys and hot keys whose
+    right-side rows exceed ``max_hot_rows`` use the plain join.
     """
     if left.isStreaming or right.isStreaming:
         return left.join(right, key, how)
+    size = input_bytes(left)
+    if size is not None and size < MIN_SPLIT_INPUT_BYTES:
+        return left.join(right, key, how)
     keys = hot_keys(left, key, hot_share)
     if not keys:
         return left.join(right, key, how)

@@ -1,8 +1,17 @@
 from pyspark.sql import functions as F
 
+import pytest
+
+from settlewise.operators import skew
 from settlewise.operators.skew import hot_keys, split_hot_join
 
 
+@pytest.fixture(autouse=True)
+def split_small_inputs(monkeypatch):
+    # The test tables are small; lower the size gate so the split path is exercised.
+    monkeypatch.setattr(skew, "MIN_SPLIT_INPUT_BYTES", 0)
+
+
 def test_hot_key_found_and_join_unchanged(spark, sf_dir):
     a = spark.read.parquet(f"{sf_dir}/served_allocations.parquet").select("allocation_id", "block_trade_id")
     b = spark.read.parquet(f"{sf_dir}/served_blocks.parquet").select("block_trade_id", "base_product")
@@ -24,3 +33,12 @@ def test_hot_rows_skip_the_shuffle(spark):
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert split_hot_join(left, right, "k", "inner", max_hot_rows=1).count() == left.join(right, "k").count()
+
+
+def test_small_inputs_join_plainly(spark, sf_dir, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_SPLIT_INPUT_BYTES", 1 << 40)
+    a = spark.read.parquet(f"{sf_dir}/served_allocations.parquet")
+    assert skew.input_bytes(a) > 0
+    b = spark.read.parquet(f"{sf_dir}/served_blocks.parquet").select("block_trade_id", "tier")
+    plan = split_hot_join(a, b, "block_trade_id")._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" not in plan
