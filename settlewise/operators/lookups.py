@@ -12,17 +12,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlewise.functions.parsing import try_iso_timestamp
+from settlewise.operators.skew import split_hot_join
 
 
 def left_lookup(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str) -> DataFrame:
     """Left join ``lookup`` on ``df[key] = lookup[lookup_key]``; NULL keys bypass the shuffle.
 
     Every row of ``df`` appears once per matching lookup row, or once with NULL lookup
-    columns when none matches. The lookup key column is not kept.
+    columns when none matches. The lookup key column is not kept. Hot keys (such as an
+    empty LEI on a quarter of the rows) are joined map-side (see ``skew.split_hot_join``).
     """
-    right = lookup.filter(F.col(lookup_key).isNotNull()).withColumnRenamed(lookup_key, "__lk")
+    right = lookup.filter(F.col(lookup_key).isNotNull())
+    if lookup_key != key:
+        right = right.withColumnRenamed(lookup_key, key)
     keyed = df.filter(F.col(key).isNotNull())
-    joined = keyed.join(right, keyed[key] == right["__lk"], "left").drop("__lk")
+    joined = split_hot_join(keyed, right, key, "left")
+    joined = joined.select(*df.columns, *[c for c in right.columns if c != key])
     nulls = df.filter(F.col(key).isNull())
     return joined.unionByName(nulls, allowMissingColumns=True)
 
