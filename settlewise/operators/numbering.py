@@ -10,8 +10,8 @@ These helpers keep the work spread:
   all a uniform draw needs: rows are hashed into buckets, numbered inside each bucket, and
   offset by the sizes of earlier buckets. No sampling pass, no global sort.
 * ``choose_exact`` flags exactly k rows chosen uniformly by a keyed draw: rows are
-  bucketed on the draw, bucket sizes locate the bucket holding the k-th smallest draw, and
-  only that one bucket is ranked.
+  bucketed on the draw, bucket sizes locate the bucket holding the k-th smallest draw, that
+  bucket is split into sub-buckets the same way, and only one sub-bucket is ranked.
 """
 
 from __future__ import annotations
@@ -95,6 +95,33 @@ def group_sizes(numbered: DataFrame, group: list[str], size_name: str = "size")
     return numbered.groupBy(*group).agg(F.count(F.lit(1)).alias(size_name))
 
 
+def _split_cells(rows: DataFrame, bucket: str, need: Column, name: str) -> tuple[DataFrame, DataFrame]:
+    """Bucket sizes -> rows of whole buckets flagged, and the rows of the one boundary bucket.
+
+    ``need`` is how many of ``rows`` (in bucket order) are to be chosen. Returns (decided,
+    boundary): decided rows carry ``name``; boundary rows carry ``__need``, how many of them
+    (in draw order) are chosen. The bucket table holds one row per non-empty bucket.
+    """
+    cells = rows.groupBy(bucket).agg(F.count(F.lit(1)).alias("__n"), F.max(need).alias("__k"))
+    before = Window.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    everything = Window.partitionBy()
+    cells = cells.select(
+        bucket, "__n",
+        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"),
+        F.max("__k").over(everything).alias("__k"),
+    ).select(
+        bucket,
+        F.when(F.col("__before") + F.col("__n") <= F.col("__k"), F.lit("all"))
+        .when(F.col("__before") >= F.col("__k"), F.lit("none"))
+        .otherwise(F.lit("part")).alias("__state"),
+        (F.col("__k") - F.col("__before")).alias("__need_next"),
+    )
+    marked = rows.drop("__need").join(F.broadcast(cells), bucket)
+    decided = marked.filter(F.col("__state") != "part").withColumn(name, F.col("__state") == "all")
+    boundary = marked.filter(F.col("__state") == "part").withColumnRenamed("__need_next", "__need")
+    return decided.drop("__state", "__need_next"), boundary.drop("__state")
+
+
 def choose_exact(
     df: DataFrame,
     u: Column,
@@ -108,32 +135,26 @@ def choose_exact(
 
     With ``fraction``, k = floor(n * fraction + 0.5) computed in decimal arithmetic, n the
     row count. When ``u`` is a keyed uniform the chosen set is a uniform k-subset.
-    Bucket statistics hold at most ``buckets`` rows, a bound fixed up front.
+    Rows are bucketed on the draw; bucket sizes decide whole buckets, and the one bucket
+    holding the k-th draw is split again into ``buckets`` sub-buckets the same way. Only
+    the rows of one sub-bucket (about n / buckets^2) are ever ranked together, and each
+    bucket table holds at most ``buckets`` rows, a bound fixed up front.
     """
-    d = df.withColumn("__u", u).withColumn("__bk", F.floor(F.col("__u") * F.lit(buckets)).cast("int"))
-    cells = d.groupBy("__bk").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__bk").rowsBetween(Window.unboundedPreceding, -1)
-    everything = Window.partitionBy()
+    b = float(buckets)
+    d = df.withColumn("__u", u).withColumn("__bk", F.floor(F.col("__u") * F.lit(b)).cast("int"))
     if k is not None:
-        k_col = F.lit(int(k)).cast("long")
+        d = d.withColumn("__need", F.lit(int(k)).cast("long"))
     else:
-        total = F.sum("__n").over(everything).cast("decimal(38,0)")
-        k_col = F.floor(total * F.lit(str(fraction)).cast("decimal(38,18)") + F.lit(0.5).cast("decimal(2,1)")).cast("long")
-    cells = cells.select(
-        "__bk",
-        F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before"),
-        "__n",
-        k_col.alias("__k"),
-    ).select(
-        "__bk",
-        F.when(F.col("__before") + F.col("__n") <= F.col("__k"), F.lit("all"))
-        .when(F.col("__before") >= F.col("__k"), F.lit("none"))
-        .otherwise(F.lit("part")).alias("__state"),
-        (F.col("__k") - F.col("__before")).alias("__need"),
-    )
-    marked = d.join(F.broadcast(cells), "__bk")
-    plain = marked.filter(F.col("__state") != "part").withColumn(name, F.col("__state") == "all")
-    boundary = marked.filter(F.col("__state") == "part")
-    rank = F.row_number().over(Window.partitionBy("__bk").orderBy("__u", *[F.col(t) for t in tie]))
-    boundary = boundary.withColumn(name, rank <= F.col("__need"))
-    return plain.unionByName(boundary).drop("__u", "__bk", "__state", "__need")
+        counted = d.groupBy("__bk").agg(F.count(F.lit(1)).alias("__c")).agg(F.sum("__c").cast("decimal(38,0)").alias("__total"))
+        d = d.crossJoin(F.broadcast(counted.select(
+            F.floor(F.col("__total") * F.lit(str(fraction)).cast("decimal(38,18)") + F.lit(0.5).cast("decimal(2,1)"))
+            .cast("long").alias("__need"))))
+    decided, boundary = _split_cells(d, "__bk", F.col("__need"), name)
+    # The draw's position inside its bucket, scaled to a sub-bucket; exact for uniforms on a
+    # 2^-52 grid because the bucket count is a power of two.
+    boundary = boundary.withColumn("__sb", F.floor((F.col("__u") * F.lit(b) - F.col("__bk")) * F.lit(b)).cast("int"))
+    decided2, last = _split_cells(boundary, "__sb", F.col("__need"), name)
+    rank = F.row_number().over(Window.partitionBy("__sb").orderBy("__u", *[F.col(t) for t in tie]))
+    last = last.withColumn(name, rank <= F.col("__need"))
+    cols = list(df.columns) + [name]
+    return decided.select(*cols).unionByName(decided2.select(*cols)).unionByName(last.select(*cols))

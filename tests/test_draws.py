@@ -240,3 +240,15 @@ def test_imputation_audit_tracks_gate(spark, bench_dir):
         assert r["imputed"] <= r["empty_rows"]
         if r["empty_rows"] >= 1000:
             assert abs(r["imputed_share"] - r["expected_share"]) < 0.03
+
+
+@pytest.mark.parametrize("n,frac", [(1, 0.5), (2, 0.5), (1000, 0.37), (20000, 0.5), (5000, 0.0), (5000, 1.0)])
+def test_choose_exact_matches_full_sort(spark, n, frac):
+    from settlewise.functions.draws import uniform
+
+    df = spark.range(0, n).select(F.col("id").cast("string").alias("key"))
+    got = numbering.choose_exact(df, uniform(7, "t", F.col("key")), ["key"], fraction=frac, name="c", buckets=64)
+    chosen = {r["key"] for r in got.filter("c").collect()}
+    k = math.floor(n * frac + 0.5)
+    ranked = df.select("key", uniform(7, "t", F.col("key")).alias("u")).orderBy("u", "key").limit(k).collect()
+    assert got.count() == n and chosen == {r["key"] for r in ranked}
