@@ -83,3 +83,40 @@ def test_future_regen_and_report(spark, small_dir):
     report = pj.end_to_end_risk(spark, small_dir, days_ahead=2, per_day=200)
     agg = report.agg(F.count(F.lit(1)), F.min("min_max_dk_risk"), F.max("min_max_dk_risk")).first()
     assert agg[0] > 3 * 200 and agg[1] == 0.0 and agg[2] == 20.0
+
+
+def test_one_lookup_equals_lookup_then_refresh(spark):
+    from settlewise.operators import impute
+    from settlewise.plans import base_build
+
+    # Made-up register and allocations: an empty LEI in the register, an unknown LEI, a
+    # NULL LEI, and an empty LEI under a block with no LEI (so no donor exists).
+    t0 = dt.datetime(2015, 1, 5, 10)
+    master = spark.createDataFrame(
+        [("A", t0, "u1"), ("B", t0 + dt.timedelta(days=1), "u2"), ("", t0 + dt.timedelta(days=2), "u3")],
+        "lei string, bank_entered_datetime timestamp_ntz, uid string")
+    raw = spark.createDataFrame(
+        [(f"r{i}", "BT1" if i % 5 else "BT2", "1.0", "2.0", f"A{i}", "Allocation", "D", lei_b, lei)
+         for i, (lei_b, lei) in enumerate([("A", "A"), ("A", ""), ("A", "Z"), ("A", None), (None, ""), ("B", "")] * 40)],
+        "rk string, block_trade_id string, amount string, price string, allocation_id string, trade_type string, "
+        "settlement_depository string, block_lei string, allocation_lei string")
+    blocks = spark.createDataFrame([("BT1", dt.datetime(2017, 3, 31, 10), "b1"), ("BT2", dt.datetime(2017, 3, 31, 11), "b2")],
+                                   "block_trade_id string, tradedatetime timestamp_ntz, row_id string")
+    got = {r["allocation_id"]: r for r in base_build.build_allocations(raw, "rk", blocks, "row_id", master, 42).collect()}
+
+    entered = base_build.entered_by_lei(master)
+    from settlewise.operators import columns
+
+    pairs = raw.join(blocks.select("block_trade_id", "row_id", "tradedatetime"), "block_trade_id").withColumn(
+        "__pk", F.concat_ws("|", "rk", "row_id"))
+    # The imputation gate reads the allocation's day, drawn exactly as the build draws it.
+    pk, t = F.col("__pk"), F.col("tradedatetime")
+    pairs = pairs.withColumn("allocation_tradedatetime", columns.business_time_of(
+        columns.window_day(t, 1, 30, 42, "alloc:day", pk), 42, "alloc:time", pk))
+    two = lookups.left_lookup(pairs, entered, "allocation_lei", "lei").withColumnRenamed("entered", "gmei_entered")
+    two = impute.impute_counterparty(two, master, "lei", 42, F.col("__pk"))
+    two = lookups.refresh_from_lookup(two, entered, "allocation_lei", "lei", "gmei_entered", "entered")
+    for r in two.collect():
+        g = got[r["allocation_id"]]
+        assert g["allocation_lei"] == r["allocation_lei"] and g["manual_lei"] == r["manual_lei"]
+        assert g["gmei_entered"] == r["gmei_entered"]
