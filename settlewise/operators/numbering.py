@@ -90,11 +90,6 @@ def number_rows(
     return out.drop("__b", "__r", "__off", "__size")
 
 
-def group_sizes(numbered: DataFrame, group: list[str], size_name: str = "size") -> DataFrame:
-    """Sizes of the groups of a table, one row per group."""
-    return numbered.groupBy(*group).agg(F.count(F.lit(1)).alias(size_name))
-
-
 def _split_cells(rows: DataFrame, bucket: str, need: Column, name: str) -> tuple[DataFrame, DataFrame]:
     """Bucket sizes -> rows of whole buckets flagged, and the rows of the one boundary bucket.
 

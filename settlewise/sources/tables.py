@@ -52,10 +52,3 @@ def bind_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
           for src, field in zip(df.columns, schema.fields)]
     )
 
-
-def with_row_key(df: DataFrame) -> DataFrame:
-    """Add ``_rk`` to a frame read straight from parquet files (file name and row position)."""
-    return df.withColumn(
-        ROW_KEY,
-        F.concat_ws(":", F.col("_metadata.file_name"), F.col("_metadata.row_index").cast("string")),
-    )
