@@ -1,9 +1,10 @@
 """Equi-joins that split hot keys off the shuffle.
 
 A single block can carry a large share of all allocations. Joined by a plain shuffle, all
-of its rows meet in one task. ``split_hot_join`` first counts rows per key (partial
-aggregation, one small job), takes the keys holding at least ``hot_share`` of the rows --
-at most 1 / hot_share of them, a bound fixed before running -- and joins their rows
+of its rows meet in one task. ``split_hot_join`` first counts rows per key on a sample of
+the key column (partial aggregation, one small job), takes the keys holding at least
+``hot_share`` of the rows -- at most 2 / hot_share of them, a bound fixed before
+running -- and joins their rows
 map-side against a broadcast of the matching rows of the other side, whose size is
 checked first. Every other row takes the ordinary shuffle join. AQE skew splitting stays
 on as a second line of defence.
@@ -25,9 +26,10 @@ MAX_SIZED_FILES = 64
 
 
 def input_bytes(df: DataFrame) -> int | None:
-    """Total size of the files ``df`` reads, or None when that is not cheap to know."""
+    """Total size of the files ``df`` reads (0 for data not read from files), or None when
+    there are too many files to size cheaply."""
     files = df.inputFiles()
-    if not files or len(files) > MAX_SIZED_FILES:
+    if len(files) > MAX_SIZED_FILES:
         return None
     spark = df.sparkSession
     jvm = spark.sparkContext._jvm
@@ -39,12 +41,32 @@ def input_bytes(df: DataFrame) -> int | None:
     return total
 
 
+# Input bytes whose rows are counted when looking for hot keys; larger inputs are sampled
+# down to about this much, so finding hot keys never shuffles every distinct key.
+SAMPLED_INPUT_BYTES = 1 << 25
+UNSIZED_SAMPLE = 0.001
+
+
 def hot_keys(df: DataFrame, key: str, hot_share: float = HOT_SHARE) -> list:
-    """Non-NULL values of ``key`` held by at least ``hot_share`` of the rows (at most 1/hot_share)."""
-    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    total = df.agg(F.count(F.lit(1)).alias("__total"))
-    hot = counts.crossJoin(F.broadcast(total)).filter(F.col("__n") >= F.col("__total") * F.lit(float(hot_share)))
-    limit = int(1 / hot_share) + 1
+    """Non-NULL values of ``key`` holding about ``hot_share`` of the rows or more.
+
+    Counted on a sample of the key column sized from the input (the whole column when
+    small). Only the route a row takes depends on the answer, never the join's result.
+    At most 2 / hot_share keys are returned.
+    """
+    size = input_bytes(df)
+    if size is None:
+        fraction = UNSIZED_SAMPLE
+    else:
+        fraction = 1.0 if size == 0 else min(1.0, SAMPLED_INPUT_BYTES / size)
+    keys = df.select(key)
+    if fraction < 1.0:
+        keys = keys.sample(fraction=fraction, seed=17)
+    counts = keys.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    total = keys.agg(F.count(F.lit(1)).alias("__total"))
+    threshold = F.col("__total") * F.lit(float(hot_share) / 2)
+    hot = counts.crossJoin(F.broadcast(total)).filter((F.col("__n") >= threshold) & (F.col("__n") > 1))
+    limit = int(2 / hot_share) + 1
     return [r[0] for r in hot.select(key).limit(limit).collect()]
 
 
@@ -59,7 +81,7 @@ def split_hot_join(left: DataFrame, right: DataFrame, key: str, how: str = "inne
     if left.isStreaming or right.isStreaming:
         return left.join(right, key, how)
     size = input_bytes(left)
-    if size is not None and size < MIN_SPLIT_INPUT_BYTES:
+    if size is not None and 0 < size < MIN_SPLIT_INPUT_BYTES:
         return left.join(right, key, how)
     keys = hot_keys(left, key, hot_share)
     if not keys:
