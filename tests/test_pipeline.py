@@ -120,3 +120,21 @@ def test_one_lookup_equals_lookup_then_refresh(spark):
         g = got[r["allocation_id"]]
         assert g["allocation_lei"] == r["allocation_lei"] and g["manual_lei"] == r["manual_lei"]
         assert g["gmei_entered"] == r["gmei_entered"]
+
+
+def test_generated_attributes_come_from_booked_domains(spark, small_dir):
+    blocks = pj.generate_blocks(spark, small_dir, days_ahead=3).collect()
+    booked = spark.read.parquet(f"{small_dir}/block_extract.parquet")
+    for col in ["tier", "execution_type", "salesperson_name", "settlement_depository", "currency", "trader_name"]:
+        domain = {r[0] for r in booked.select(col).distinct().collect()}
+        assert {r[col] for r in blocks} <= domain
+    traders = {}
+    for r in blocks:
+        traders.setdefault((r["tradedatetime"].date(), r["trading_desk"]), set()).add(r["trader_name"])
+    assert all(len(v) == 1 for v in traders.values())
+    hierarchy = {tuple(r) for r in booked.select("base_product", "asset_class", "sub_product").distinct().collect()}
+    for r in blocks:
+        if r["base_product"] is not None:
+            assert (r["base_product"], r["asset_class"], r["sub_product"]) in hierarchy
+        assert r["upi"] is None or r["upi"] == f"{r['asset_class']}{r['base_product']}{r['sub_product']}"
+        assert 9 <= r["tradedatetime"].hour < 18
