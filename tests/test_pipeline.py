@@ -138,3 +138,43 @@ def test_generated_attributes_come_from_booked_domains(spark, small_dir):
             assert (r["base_product"], r["asset_class"], r["sub_product"]) in hierarchy
         assert r["upi"] is None or r["upi"] == f"{r['asset_class']}{r['base_product']}{r['sub_product']}"
         assert 9 <= r["tradedatetime"].hour < 18
+
+
+def test_refresh_keeps_stale_dates_of_blanked_entities(spark):
+    from settlewise.plans import base_build
+    from settlewise.schemas import BLOCK_SCHEMA, ENTITY_SCHEMA
+
+    old, new = dt.datetime(2014, 1, 6, 10), dt.datetime(2016, 2, 1, 11)
+    blank_block = {f.name: None for f in BLOCK_SCHEMA.fields}
+    blocks = spark.createDataFrame([
+        {**blank_block, "tradedatetime": old, "block_trade_id": "kept", "block_lei": "GONE", "gmei_entered": old},
+        {**blank_block, "tradedatetime": old, "block_trade_id": "refreshed", "block_lei": "HERE", "gmei_entered": old},
+        {**blank_block, "tradedatetime": old, "block_trade_id": "none", "block_lei": None, "gmei_entered": None},
+    ], BLOCK_SCHEMA)
+    blank_entity = {f.name: None for f in ENTITY_SCHEMA.fields}
+    # Made-up master: the entity of GONE had its LEI blanked, HERE is still registered.
+    master = spark.createDataFrame([
+        {**blank_entity, "gmei_publicationdatetime": old, "lei": None, "bank_entered_datetime": new, "uid": "u1"},
+        {**blank_entity, "gmei_publicationdatetime": old, "lei": "HERE", "bank_entered_datetime": new, "uid": "u2"},
+    ], ENTITY_SCHEMA)
+    got = {r["block_trade_id"]: r["gmei_entered"] for r in base_build.refresh_blocks(blocks, master).collect()}
+    assert got == {"kept": old, "refreshed": new, "none": None}
+
+
+def test_null_desk_makes_no_block_and_null_product_a_block(spark):
+    from settlewise.schemas import RAW_BLOCK_COLUMNS
+
+    def booked_row(desk, product):
+        row = {c: "x" for c in RAW_BLOCK_COLUMNS}
+        row.update(trading_desk=desk, base_product=product, asset_class="AC", sub_product="SP")
+        return row
+
+    booked = spark.createDataFrame([booked_row(None, "Spot"), booked_row("D1", None), booked_row("D1", "Spot")])
+    pool = spark.createDataFrame([("k1", "L1", "N1", dt.datetime(2015, 1, 5))], "k string, lei string, legalname string, entered timestamp_ntz")
+    gen = future.generate_blocks(booked, pool, "k", "2017-04-10", 42, days_ahead=60).collect()
+    assert len(gen) == 61 * 2
+    assert {r["trading_desk"] for r in gen} == {"D1"}
+    nulls = [r for r in gen if r["base_product"] is None]
+    assert len(nulls) == 61 and all(r["upi"] is None and r["asset_class"] is None for r in nulls)
+    days = {r["tradedatetime"].date() for r in gen}
+    assert len(days) == 61 and min(days) == dt.date(2017, 4, 10)
