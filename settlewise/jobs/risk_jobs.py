@@ -434,3 +434,20 @@ def risk_by_settlement_day(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
     """DK risk and open items per settlement date, to plan the settlement desk's days."""
     a, b = served_tables(spark, tables_dir)
     return analytics.risk_by_settlement_day(a, b, as_of)
+
+
+CONFIRMATION_LAG_SQL = """
+SELECT b.trading_desk, b.base_product, count(*) AS confirmed,
+       avg(date_diff('day', CAST(a.allocation_tradedatetime AS DATE), CAST(a.settlement_confirm_date AS DATE))) AS avg_lag_days,
+       CAST(min(date_diff('day', CAST(a.allocation_tradedatetime AS DATE), CAST(a.settlement_confirm_date AS DATE))) AS INTEGER) AS min_lag_days,
+       CAST(max(date_diff('day', CAST(a.allocation_tradedatetime AS DATE), CAST(a.settlement_confirm_date AS DATE))) AS INTEGER) AS max_lag_days
+FROM served_allocations a JOIN served_blocks b ON a.block_trade_id = b.block_trade_id
+WHERE a.settlement_confirm_date IS NOT NULL
+GROUP BY b.trading_desk, b.base_product
+"""
+
+
+def confirmation_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from allocation to confirmation per desk and product, to find trailing desks."""
+    a, b = served_tables(spark, tables_dir)
+    return analytics.confirmation_lag(a, b)

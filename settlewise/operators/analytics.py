@@ -180,3 +180,26 @@ def imputation_audit(imputed: DataFrame, ts_col: str = "allocation_tradedatetime
         (F.col("imputed") / F.col("empty_rows")).alias("imputed_share"),
         F.least(F.lit(1.0), (F.lit(69.5) + F.col("day_of_month")) / F.lit(100.0)).alias("expected_share"),
     )
+
+
+def confirmation_lag(allocations: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Calendar days from allocation to settlement confirmation per block desk and product.
+
+    Confirmed allocations only. Days are summed per (block id, lag) on the allocation side
+    first, so the hot block is a few rows per map task before the join to the blocks.
+    """
+    lag = F.datediff(F.col("settlement_confirm_date").cast("date"), F.col("allocation_tradedatetime").cast("date"))
+    per = allocations.filter(F.col("settlement_confirm_date").isNotNull()).groupBy(
+        "block_trade_id", lag.alias("__lag")).agg(F.count(F.lit(1)).alias("__n"))
+    b = blocks.select("block_trade_id", "trading_desk", "base_product")
+    rolled = per.join(b, "block_trade_id").groupBy("trading_desk", "base_product").agg(
+        F.sum("__n").cast("long").alias("confirmed"),
+        F.sum(F.col("__n") * F.col("__lag")).alias("__total"),
+        F.min("__lag").cast("int").alias("min_lag_days"),
+        F.max("__lag").cast("int").alias("max_lag_days"),
+    )
+    return rolled.select(
+        "trading_desk", "base_product", "confirmed",
+        (F.col("__total") / F.col("confirmed")).cast("double").alias("avg_lag_days"),
+        "min_lag_days", "max_lag_days",
+    )
