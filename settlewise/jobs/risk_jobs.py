@@ -451,3 +451,27 @@ def confirmation_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days from allocation to confirmation per desk and product, to find trailing desks."""
     a, b = served_tables(spark, tables_dir)
     return analytics.confirmation_lag(a, b)
+
+
+COUNTERPARTY_CONCENTRATION_SQL = """
+WITH by_desk AS (
+  SELECT b.trading_desk, CASE WHEN a.allocation_lei <> '' THEN a.allocation_lei END AS lei, sum(a.price * a.amount) AS x
+  FROM served_allocations a JOIN served_blocks b ON a.block_trade_id = b.block_trade_id
+  GROUP BY 1, 2
+),
+ranked AS (
+  SELECT trading_desk, x, row_number() OVER (PARTITION BY trading_desk ORDER BY x DESC, lei) AS r
+  FROM by_desk WHERE lei IS NOT NULL AND x IS NOT NULL
+),
+totals AS (SELECT trading_desk, sum(x) AS total_notional FROM by_desk GROUP BY 1),
+tops AS (SELECT trading_desk, sum(x) AS top_notional FROM ranked WHERE r <= 5 GROUP BY 1)
+SELECT t.trading_desk, t.total_notional, coalesce(p.top_notional, 0.0) AS top_notional,
+       CASE WHEN t.total_notional <> 0 THEN coalesce(p.top_notional, 0.0) / t.total_notional END AS top_share
+FROM totals t LEFT JOIN tops p ON t.trading_desk IS NOT DISTINCT FROM p.trading_desk
+"""
+
+
+def counterparty_concentration(spark: SparkSession, tables_dir: str, top: int = 5) -> DataFrame:
+    """Share of each desk's notional held by its largest counterparties."""
+    a, b = served_tables(spark, tables_dir)
+    return analytics.counterparty_concentration(a, b, top)

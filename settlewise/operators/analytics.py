@@ -203,3 +203,24 @@ def confirmation_lag(allocations: DataFrame, blocks: DataFrame) -> DataFrame:
         (F.col("__total") / F.col("confirmed")).cast("double").alias("avg_lag_days"),
         "min_lag_days", "max_lag_days",
     )
+
+
+def counterparty_concentration(allocations: DataFrame, blocks: DataFrame, top: int = 5) -> DataFrame:
+    """Per block desk: total notional and the share held by its ``top`` largest counterparties.
+
+    Notional is summed per (block id, LEI) before the join, then per (desk, LEI); the
+    ``row_number() <= top`` ranking per desk is cut to ``top`` rows inside each map task
+    before its shuffle. Allocations with a NULL or empty LEI count in the total only.
+    """
+    lei = F.when(F.col("allocation_lei") != "", F.col("allocation_lei"))
+    per = allocations.select("block_trade_id", lei.alias("lei"), risk.notional(F.col("price"), F.col("amount")).alias("__x"))
+    per = per.groupBy("block_trade_id", "lei").agg(F.sum("__x").alias("__x"))
+    by_desk = per.join(blocks.select("block_trade_id", "trading_desk"), "block_trade_id").groupBy("trading_desk", "lei").agg(
+        F.sum("__x").alias("__x"))
+    totals = by_desk.groupBy("trading_desk").agg(F.sum("__x").alias("total_notional"))
+    ranked = by_desk.filter(F.col("lei").isNotNull() & F.col("__x").isNotNull()).withColumn(
+        "__r", F.row_number().over(Window.partitionBy("trading_desk").orderBy(F.col("__x").desc(), F.col("lei"))))
+    tops = ranked.filter(F.col("__r") <= top).groupBy("trading_desk").agg(F.sum("__x").alias("__top"))
+    joined = totals.join(tops, totals["trading_desk"].eqNullSafe(tops["trading_desk"]), "left").select(
+        totals["trading_desk"], "total_notional", F.coalesce("__top", F.lit(0.0)).alias("top_notional"))
+    return joined.withColumn("top_share", F.when(F.col("total_notional") != 0, F.col("top_notional") / F.col("total_notional")))

@@ -29,6 +29,7 @@ SQL_CASES = [
     (risk_jobs.counterparty_exposure, risk_jobs.COUNTERPARTY_EXPOSURE_SQL),
     (risk_jobs.risk_by_settlement_day, risk_jobs.RISK_BY_SETTLEMENT_DAY_SQL),
     (risk_jobs.confirmation_lag, risk_jobs.CONFIRMATION_LAG_SQL),
+    (risk_jobs.counterparty_concentration, risk_jobs.COUNTERPARTY_CONCENTRATION_SQL),
 ]
 
 
