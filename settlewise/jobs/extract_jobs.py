@@ -389,3 +389,18 @@ def extract_parse_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_root(spark)
     path = stage.publish(failures, root, "parse_quarantine")
     return quality.parse_report(spark.read.parquet(path))
+
+
+# Every column that holds an LEI, by table.
+LEI_COLUMNS = [
+    ("entity_extract", "ns1_lei"), ("entity_extract", "ns1_relatedlei"),
+    ("block_extract", "block_lei"),
+    ("allocation_extract", "block_lei"), ("allocation_extract", "allocation_lei"),
+    ("served_blocks", "block_lei"),
+    ("served_allocations", "block_lei"), ("served_allocations", "allocation_lei"),
+]
+
+
+def lei_format_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Malformed LEIs (pattern or check digits) per table and column of every LEI column."""
+    return quality.lei_format_report([(t, c, read_table(spark, tables_dir, t)) for t, c in LEI_COLUMNS])

@@ -100,3 +100,29 @@ def test_dedupe_prefers_latest_update(spark):
     renamed = df.toDF(*quality.RAW_ENTITY_COLUMNS)
     got = quality.dedupe_entities(renamed).collect()
     assert len(got) == 1 and got[0]["lastupdatedate"] == "2016-01-01T00:00:00.000Z"
+
+
+def _lei_ok(text):
+    import re
+
+    if not re.fullmatch(r"[0-9A-Z]{18}[0-9]{2}", text):
+        return False
+    return int("".join(str(int(ch, 36)) for ch in text)) % 97 == 1
+
+
+def test_lei_check_digits_match_brute_force(spark, sf_dir):
+    rows = {(r["table_name"], r["column_name"]): r for r in ej.lei_format_check(spark, sf_dir).collect()}
+    for table, column in ej.LEI_COLUMNS:
+        values = [r[0] for r in spark.read.parquet(f"{sf_dir}/{table}.parquet").select(column).collect() if r[0]]
+        bad = sorted(v for v in values if not _lei_ok(v))
+        got = rows[(table, column)]
+        assert got["checked"] == len(values) and got["invalid"] == len(bad)
+        assert got["example"] == (bad[0] if bad else None)
+
+
+def test_lei_check_on_made_up_values(spark):
+    # Made-up identifiers for the test: one valid, one with a wrong check digit, one lower-cased.
+    good = "VX3K000OTW2NBTQU7C40"
+    df = spark.createDataFrame([(good,), (good[:-1] + "1",), (good.lower(),), ("",), (None,)], "lei string")
+    got = [r[0] for r in df.select(quality.lei_valid(F.col("lei"))).collect()]
+    assert got == [True, False, False, False, False]
