@@ -14,3 +14,13 @@ def stored(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_root(df.sparkSession)}/llm-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release(df: DataFrame) -> DataFrame:
+    """Free the shuffle files of finished jobs before the next large one, and return ``df``.
+
+    Spark deletes them when the driver's JVM collects the plans that own them, which a quiet
+    driver may not do for hours.
+    """
+    df.sparkSession.sparkContext._jvm.System.gc()
+    return df
