@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,9 @@ def release(df: DataFrame) -> DataFrame:
     """Free the shuffle files of finished jobs before the next large one, and return ``df``.
 
     Spark deletes them when the driver's JVM collects the plans that own them, which a quiet
-    driver may not do for hours.
+    driver may not do for hours. The second collection finds what the first one's clean-up let go.
     """
-    df.sparkSession.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        df.sparkSession.sparkContext._jvm.System.gc()
+        time.sleep(0.5)
     return df

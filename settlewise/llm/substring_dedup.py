@@ -57,14 +57,19 @@ def repeated_paths(docs: DataFrame, files: DataFrame) -> DataFrame:
     """
     def edges(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for doc_id, text, shared in zip(frame["doc_id"], frame["text"], frame["files"]):
-                codes = word_hashes(text)
-                at = np.flatnonzero(np.isin(files_of(codes), np.asarray(shared, np.int64).view(np.uint64)))
-                yield pd.DataFrame({"edge": window_hashes(codes, WINDOW)[at].view(np.int64), "doc_id": doc_id, "at": at.astype(np.int32)})
+            spots, codes = [], []
+            for text, shared in zip(frame["text"], frame["files"]):
+                words = word_hashes(text)
+                spots.append(np.flatnonzero(np.isin(files_of(words), np.asarray(shared, np.int64).view(np.uint64))))
+                codes.append(window_hashes(words, WINDOW)[spots[-1]])
+            yield pd.DataFrame({"edge": np.concatenate([*codes, np.zeros(0, np.uint64)]).view(np.int64),
+                                "doc_id": np.repeat(frame["doc_id"].to_numpy(), [len(s) for s in spots]),
+                                "at": np.concatenate([*spots, np.zeros(0, np.int64)]).astype(np.int32)})
 
     found = docs.select("doc_id", "text").join(files, "doc_id").mapInPandas(edges, "edge long, doc_id long, at int")
     first = found.groupBy("edge").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max("doc_id").alias("last")).where(
         "first.doc_id < last").select("edge", F.col("first.doc_id").alias("source"), F.col("first.at").alias("source_at"))
+    first = release(stored(first))
     return found.join(first, "edge").where("doc_id > source").groupBy(
         "doc_id", "source", (F.col("at") - F.col("source_at")).alias("distance")).agg(F.collect_list("at").alias("starts"))
 
