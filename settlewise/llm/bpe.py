@@ -103,7 +103,10 @@ class ByteBpe:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
 
 
-tokenizer = functools.lru_cache(4)(ByteBpe)
+@functools.lru_cache(4)
+def tokenizer(path: str) -> ByteBpe:
+    """The tokenizer of a file, built once per worker."""
+    return ByteBpe(path)
 
 
 def tokenizer_file(name: str) -> str:

@@ -3,7 +3,7 @@
 Documents with the same set of shingles are one node. Nodes that share a band of their MinHash
 signature share a bucket. Inside a bucket not all pairs are tried: a few pivots are compared
 with the members of other groups, links merge groups, and only buckets that still hold several
-groups go on, with twice as many pivots each time. In the end each pair of a bucket is linked,
+groups go on, with more pivots each time. In the end each pair of a bucket is linked,
 tested, or joined through others, so no group is missed and large ones cost little.
 
 A pair's signatures are compared piece by piece. It is dropped once the posterior probability
@@ -32,6 +32,8 @@ BANDS, ROWS = 28, 4
 # Signature values compared before each look at the posterior, and the probability below which a pair is dropped.
 BATCH = 16
 MISS = 1e-6
+# How many times more pivots a bucket gets in each further round.
+GROWTH = 8
 # Up to this many pairs (16 bytes each) are sent to the texts instead of the texts to them.
 SENT_PAIRS = 100_000
 
@@ -100,12 +102,19 @@ def summarise(docs: DataFrame) -> DataFrame:
 
 
 def band_members(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and the bucket's size and first pivot, for buckets with two nodes or more."""
+    """``bucket``, ``node``, its ``turn``, and the bucket's ``size`` and ``first`` pivot, for buckets of two or more.
+
+    The first pivot is the node that meets most others over all its buckets: the text that a
+    group of edited copies comes from is closer to each copy than the copies are to each other.
+    """
     width = 4 * ROWS
     keys = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", 1 + width * i, width)) for i in range(BANDS)])
     members = nodes.select(F.explode(keys).alias("bucket"), "node", _turn("node").alias("turn"))
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("turn").alias("first")).where("size > 1")
-    return members.join(sizes, "bucket")
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(members.join(sizes, "bucket"))
+    meets = members.groupBy("node").agg(F.sum("size").alias("met"))
+    first = members.join(meets, "node").groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("first"))
+    return members.join(first, "bucket")
 
 
 def _turn(node: str) -> F.Column:
@@ -118,7 +127,7 @@ def link(members: DataFrame, texts: DataFrame) -> DataFrame:
 
     ``texts`` has ``node``, ``n_shingles``, ``signature`` and ``text`` of every member.
     """
-    roots, pivots = None, 1
+    roots, earlier, pivots = None, 0, 1
     while True:
         if roots is not None:
             moved = roots.select("node", F.col("root").alias("moved"))
@@ -128,12 +137,12 @@ def link(members: DataFrame, texts: DataFrame) -> DataFrame:
         else:
             members = members.withColumn("root", F.col("node"))
         # A node has its turn once, when its number falls under the share of pivots in its bucket.
-        had = lambda n: (F.col("turn") == F.col("first")) | (F.col("turn") <= n / F.col("size")) if n else F.lit(False)
-        members = stored(members.where(F.lit(pivots == 1) | (F.col("size") > pivots // 2)).select(
+        had = lambda n: F.lit(n > 0) & ((F.col("node") == F.col("first")) | (F.lit(n > 1) & (F.col("turn") <= n / F.col("size"))))
+        members = stored(members.where(F.lit(pivots == 1) | (F.col("size") > earlier)).select(
             "bucket", "node", "root", "size", "first", "turn"))
         if members.isEmpty():
             return roots
-        before = members.withColumn("done", had(pivots // 2)).withColumn("now", had(pivots) & ~F.col("done"))
+        before = members.withColumn("done", had(earlier)).withColumn("now", had(pivots) & ~F.col("done"))
         chosen = before.where("now").select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))
         others = before.where("not done").select(
             "bucket", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("now").alias("both"))
@@ -146,7 +155,7 @@ def link(members: DataFrame, texts: DataFrame) -> DataFrame:
             # Join the new links with what was known: every node keeps a link to its root.
             known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
             roots = components(known.union(found.select("node", "root")))
-        pivots *= 2
+        earlier, pivots = pivots, pivots * GROWTH
 
 
 def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:

@@ -107,7 +107,12 @@ class StateMap:
         return transducer.count(self.head) + self.body + transducer.count(self.tail or "")
 
 
-transducer_for = functools.lru_cache(4)(Transducer)
+@functools.lru_cache(4)
+def transducer_for(path: str) -> Transducer:
+    """The transducer of a file, built once per worker."""
+    return Transducer(path)
+
+
 MAP_TYPE = "head string, body long, tail string"
 
 
