@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from settlewise.llm.store import stored
 from settlewise.llm.text import WORD_PATTERN, documents
 
 WEIGHTS = (3, 1, 2)
@@ -91,14 +92,14 @@ def mix(docs: DataFrame, weights=WEIGHTS, budget_share: float = BUDGET_SHARE) ->
     Documents without words take no part and get 0 copies; null is a source of its own;
     repeated rows queue one after the other. An empty table gives an empty result.
     """
-    sized = docs.select("doc_id", "source", "size")
+    sized = stored(docs.select("doc_id", "source", "size"))
     targets = source_targets(sized, weights, budget_share)
     queued = queue(docs, targets)
     copies = queue(sized, targets).withColumn("turn", F.explode(F.array(*[F.lit(i) for i in range(MAX_PASSES)])))
     copies = copies.where("size > 0").select("size", "spot", "doc_id", "turn", finish_time(F.col("turn")).alias("time"))
     cut = _cut(copies, targets)
     taken = lambda i: F.when(F.col("size") > 0, F.coalesce(
-        F.struct(finish_time(i), "spot", "doc_id", F.lit(i)) <= F.struct(*[F.lit(v) for v in cut]), F.lit(False))
+        F.struct(finish_time(i), "spot", "doc_id", F.lit(i)) <= F.struct(*[F.lit(v).cast(t) for v, t in zip(cut, ("double", "long", "long", "int"))]), F.lit(False))
     ).otherwise(F.lit(False)).cast("int")
     return queued.withColumn("copies", sum((taken(i) for i in range(1, MAX_PASSES)), taken(0))).drop("spot", "sent")
 
