@@ -141,7 +141,8 @@ def count_tokens(docs: DataFrame, path: str, chunk: int = CHUNK) -> DataFrame:
         return pd.Series([scan([StateMap(m["head"], m["body"], m["tail"]) for m in row]).total(t) for row in rows])
 
     pieces = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit("(?s).{1,%d}" % chunk), 0)
-    chunks = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.posexplode_outer(pieces).alias("place", "piece"))
+    numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), pieces.alias("pieces"))
+    chunks = numbered.select("doc_id", "row", F.posexplode_outer("pieces").alias("place", "piece"))
     piece = F.coalesce("piece", F.lit(""))
     maps = chunks.select("doc_id", "row", "place", F.octet_length(piece).alias("n"),
                          state_map(piece, F.coalesce("place", F.lit(0))).alias("map"))
