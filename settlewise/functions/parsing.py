@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 # Register timestamps: ISO text with an optional millisecond part and a trailing Z.
 ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{3})?Z$"
-ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSS]'Z'"
 
 # Booked trade dates: month-day-two-digit-year, zero padding optional.
 MDY_PATTERN = r"^\d{1,2}-\d{1,2}-\d{2}$"
@@ -37,7 +36,7 @@ def fail_if(bad: Column, value: Column, message: str) -> Column:
 
 def try_iso_timestamp(c: Column) -> Column:
     ok = c.rlike(ISO_PATTERN)
-    return F.when(ok, F.try_to_timestamp(c, F.lit(ISO_FORMAT)).cast("timestamp_ntz"))
+    return F.when(ok, F.rtrim(c, F.lit("Z")).try_cast("timestamp_ntz"))
 
 
 def iso_ok(c: Column) -> Column:

@@ -32,6 +32,8 @@ from settlewise.sources.tables import ROW_KEY, read_extract
 log = logging.getLogger("settlewise")
 
 GENERATION_START = "2017-03-08"
+# Ids of generated blocks; booked blocks have other ids.
+GENERATED_ID = "^[0-9A-F]{32}$"
 
 
 def pipeline_root(spark: SparkSession, tables_dir: str) -> str:
@@ -54,17 +56,20 @@ def _master(spark, tables_dir, root, as_of, seed) -> DataFrame:
     master = base_build.build_entity_master(raw, ROW_KEY, as_of, seed)
     columns.require_unique(master, list(SYSTEM_ID_PREFIXES), "system id")
     out = _publish(master, root, "entity_master", ENTITY_COLUMNS, export=True)
-    repeated = columns.repeated_ids(out, ["lei"] + list(SYSTEM_ID_PREFIXES)).groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("values"), F.sum("rows").alias("rows")
-    ).collect()
-    log.info("entity_master rows=%d repeated=%s", out.count(), [tuple(r) for r in repeated])
+    if log.isEnabledFor(logging.INFO):
+        repeated = columns.repeated_ids(out, ["lei"] + list(SYSTEM_ID_PREFIXES)).groupBy("column_name").agg(
+            F.count(F.lit(1)).alias("values"), F.sum("rows").alias("rows")
+        ).collect()
+        log.info("entity_master rows=%d repeated=%s", out.count(), [tuple(r) for r in repeated])
     return out
 
 
-def _blocks(spark, tables_dir, root, master, seed) -> DataFrame:
+def _blocks(spark, tables_dir, root, master, seed, each_entry: bool = False) -> DataFrame:
     raw = read_extract(spark, tables_dir, "block_extract", keyed=True)
-    out = _publish(base_build.build_blocks(raw, ROW_KEY, master, seed), root, "blocks", BLOCK_COLUMNS, export=True)
-    log.info("blocks without a master entity: %d", out.filter(F.col("gmei_entered").isNull()).count())
+    built = base_build.build_blocks(raw, ROW_KEY, master, seed, each_entry)
+    out = _publish(built, root, "blocks", BLOCK_COLUMNS, export=True)
+    if log.isEnabledFor(logging.INFO):
+        log.info("blocks without a master entity: %d", out.filter(F.col("gmei_entered").isNull()).count())
     return out
 
 
@@ -79,8 +84,9 @@ def _allocations(spark, tables_dir, root, master, seed) -> DataFrame:
     blocks = stage.read_current(spark, root, "blocks_refreshed")
     allocs = base_build.build_allocations(raw, ROW_KEY, blocks, base_build.ROW_ID, master, seed)
     out = _publish(allocs, root, "allocations", ALLOCATION_COLUMNS, export=True)
-    orphans = lookups.unmatched(out.select("allocation_lei"), "allocation_lei", master, "lei").count()
-    log.info("allocations rows=%d without a master entity=%d", out.count(), orphans)
+    if log.isEnabledFor(logging.INFO):
+        orphans = lookups.unmatched(out.select("allocation_lei"), "allocation_lei", master, "lei").count()
+        log.info("allocations rows=%d without a master entity=%d", out.count(), orphans)
     return out
 
 
@@ -101,7 +107,7 @@ def base_entity_master(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
 def build_blocks(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, seed: int = DEFAULT_SEED) -> DataFrame:
     """Typed blocks in business hours with the counterparty's bank registration time."""
     root = pipeline_root(spark, tables_dir)
-    return _blocks(spark, tables_dir, root, _master(spark, tables_dir, root, as_of, seed), seed)
+    return _blocks(spark, tables_dir, root, _master(spark, tables_dir, root, as_of, seed), seed, each_entry=True)
 
 
 def repair_entities(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -133,17 +139,27 @@ def _register_pool(spark, tables_dir) -> DataFrame:
     )
 
 
+def _renew(new: DataFrame, root: str, name: str, generated) -> None:
+    """Append ``new`` to future table ``name`` in place of the rows an earlier generation left there."""
+    if stage.current_run(new.sparkSession, root, name):
+        kept = stage.read_current(new.sparkSession, root, name).filter(~F.coalesce(generated, F.lit(False)))
+        new = kept.unionByName(new)
+    stage.replace_table(new, root, name)
+
+
 def generate_blocks(spark: SparkSession, tables_dir: str, start=GENERATION_START, days_ahead: int = future.DAYS_AHEAD,
                     seed: int = DEFAULT_SEED) -> DataFrame:
     """Future blocks for each day, desk and traded product, drawn from the booked domains.
 
     Counterparties come from daily pools of the register (publication as entered time).
-    Written as the ``generated_blocks`` stage table.
+    Written as the ``generated_blocks`` stage table and appended to ``future_blocks``.
     """
     booked = read_extract(spark, tables_dir, "block_extract")
     gen = future.generate_blocks(booked, _register_pool(spark, tables_dir), ROW_KEY, start, seed, days_ahead)
     root = pipeline_root(spark, tables_dir)
-    return _publish(gen, root, "generated_blocks", BLOCK_COLUMNS + ["day_index", "pair_index", "pairs"]).select(*BLOCK_COLUMNS)
+    out = _publish(gen, root, "generated_blocks", BLOCK_COLUMNS + ["day_index", "pair_index", "pairs"]).select(*BLOCK_COLUMNS)
+    _renew(out, root, "future_blocks", F.col("transaction_location") == "custom")
+    return out
 
 
 def generate_allocations(spark: SparkSession, tables_dir: str, start=GENERATION_START, days_ahead: int = future.DAYS_AHEAD,
@@ -156,7 +172,9 @@ def generate_allocations(spark: SparkSession, tables_dir: str, start=GENERATION_
     cps = _register_pool(spark, tables_dir).filter(F.col("lei") != "")
     allocs = future.generate_allocations(spark, gen, cps, ROW_KEY, seed, days_ahead, per_day)
     out = _publish(allocs, root, "generated_allocations", FUTURE_ALLOCATION_COLUMNS)
-    log.info("generated blocks=%d allocations=%d", gen.count(), out.count())
+    _renew(out, root, "future_allocations", F.col("block_trade_id").rlike(GENERATED_ID))
+    if log.isEnabledFor(logging.INFO):
+        log.info("generated blocks=%d allocations=%d", gen.count(), out.count())
     return out
 
 
@@ -168,7 +186,8 @@ def publish_projection(blocks: DataFrame, allocations: DataFrame, root: str, key
     fb, fa = future.project_future(blocks, allocations, key, key, seed)
     fb = _publish(fb, root, "future_blocks_shifted", BLOCK_COLUMNS)
     fa = _publish(fa, root, "future_allocations_shifted", FUTURE_ALLOCATION_COLUMNS)
-    log.info("shifted blocks=%d allocations=%d", fb.count(), fa.count())
+    if log.isEnabledFor(logging.INFO):
+        log.info("shifted blocks=%d allocations=%d", fb.count(), fa.count())
     return fa
 
 
@@ -186,9 +205,10 @@ def _future(spark, tables_dir, as_of, seed, start, days_ahead, per_day):
     all_allocs = _publish(fa.unionByName(gen_allocs), root, "future_allocations", FUTURE_ALLOCATION_COLUMNS)
     delimited.export_tsv(all_blocks, root, "future_blocks_tsv")
     delimited.export_tsv(all_allocs, root, "future_allocations_tsv")
-    custom = all_blocks.filter(F.col("transaction_location") == "custom")
-    log.info("generated blocks=%d allocations=%d", custom.count(),
-             lookups.join_pair_count(all_allocs.select("block_trade_id"), custom.select("block_trade_id"), "block_trade_id").first()[0])
+    if log.isEnabledFor(logging.INFO):
+        custom = all_blocks.filter(F.col("transaction_location") == "custom")
+        log.info("generated blocks=%d allocations=%d", custom.count(),
+                 lookups.join_pair_count(all_allocs.select("block_trade_id"), custom.select("block_trade_id"), "block_trade_id").first()[0])
     return root, all_blocks, all_allocs
 
 

@@ -15,7 +15,7 @@ from settlewise import DEFAULT_AS_OF
 from settlewise.functions.parsing import mdy_timestamp
 from settlewise.jobs.common import served_tables, served_tables_by_position
 from settlewise.operators import analytics, conform, lookups, risk
-from settlewise.operators.skew import split_hot_join
+from settlewise.operators.skew import salted_join
 from settlewise.sources.tables import read_table
 
 # ---------------------------------------------------------------------------------------
@@ -307,7 +307,7 @@ def attach_global_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attach_block(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each served allocation paired with its parent block (orphans dropped)."""
     a, b = served_tables(spark, tables_dir)
-    return split_hot_join(
+    return salted_join(
         a.select("allocation_id", "block_trade_id", "settlement_date"),
         b.select("block_trade_id", "tradedatetime", "base_product"), "block_trade_id",
     ).select("allocation_id", "block_trade_id", "tradedatetime", "base_product", "settlement_date")
@@ -395,7 +395,7 @@ def risk_report_from_extracts(spark: SparkSession, tables_dir: str, as_of=EXTRAC
     allocs = conform.fix_negative_price(
         conform.conform_allocations(read_table(spark, tables_dir, "allocation_extract"))
     ).select("allocation_id", "block_trade_id", "amount", "price", "allocation_lei")
-    pairs = split_hot_join(allocs, booked, "block_trade_id").withColumn("settlement_date", conform.add_days("tradedatetime", days))
+    pairs = salted_join(allocs, booked, "block_trade_id").withColumn("settlement_date", conform.add_days("tradedatetime", days))
     firsts = lookups.earliest_publication(read_table(spark, tables_dir, "entity_extract"))
     pairs = lookups.left_lookup(pairs, firsts.withColumnRenamed("publication", "gmei_entered"), "allocation_lei", "ns1_lei")
     scored = risk.score_pairs(pairs, as_of)

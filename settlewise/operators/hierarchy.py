@@ -26,7 +26,7 @@ def parent_links(register: DataFrame) -> DataFrame:
     return latest.select(F.col("ns1_lei").alias("lei"), F.col("__w.ns1_relatedlei").alias("parent"))
 
 
-def ultimate_parent(register: DataFrame, max_rounds: int = 64) -> DataFrame:
+def ultimate_parent(register: DataFrame) -> DataFrame:
     """(lei, ultimate_lei, depth): the end of each LEI's parent chain and its length.
 
     A parent that is not in the register, or the LEI itself, ends the chain. LEIs on a
@@ -48,8 +48,7 @@ def ultimate_parent(register: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.col("ptr").isNull().alias("done"),
     ).checkpoint()
     pending = state.filter(~F.col("done")).count()
-    rounds = 0
-    while pending and rounds < max_rounds:
+    while pending:
         target = state.select(
             F.col("lei").alias("__t"), F.col("ptr").alias("__tptr"),
             F.col("depth").alias("__tdepth"), F.col("done").alias("__tdone"),
@@ -59,7 +58,6 @@ def ultimate_parent(register: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("__tdone").alias("done"),
         )
         state = state.filter(F.col("done")).unionByName(todo).checkpoint()
-        rounds += 1
         now = state.filter(~F.col("done")).count()
         if now == pending:
             break

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlewise.functions.parsing import try_iso_timestamp
-from settlewise.operators.skew import split_hot_join
+from settlewise.operators.skew import salted_join
 
 
 def left_lookup(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str) -> DataFrame:
@@ -20,13 +20,13 @@ def left_lookup(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str) ->
 
     Every row of ``df`` appears once per matching lookup row, or once with NULL lookup
     columns when none matches. The lookup key column is not kept. Hot keys (such as an
-    empty LEI on a quarter of the rows) are joined map-side (see ``skew.split_hot_join``).
+    empty LEI on a quarter of the rows) are spread over tasks (see ``skew.salted_join``).
     """
     right = lookup.filter(F.col(lookup_key).isNotNull())
     if lookup_key != key:
         right = right.withColumnRenamed(lookup_key, key)
     keyed = df.filter(F.col(key).isNotNull())
-    joined = split_hot_join(keyed, right, key, "left")
+    joined = salted_join(keyed, right, key, "left")
     joined = joined.select(*df.columns, *[c for c in right.columns if c != key])
     nulls = df.filter(F.col(key).isNull())
     return joined.unionByName(nulls, allowMissingColumns=True)
@@ -63,7 +63,7 @@ def unmatched(df: DataFrame, key: str, register: DataFrame, register_col: str =
     """Rows of ``df`` whose ``key`` equals no register LEI (NULL keys included, unshuffled)."""
     leis = register_leis(register, register_col)
     keyed = df.filter(F.col(key).isNotNull())
-    return keyed.join(leis, keyed[key] == leis["__lei"], "left_anti").unionByName(df.filter(F.col(key).isNull()))
+    return salted_join(keyed, leis.withColumnRenamed("__lei", key), key, "left_anti").select(*df.columns).unionByName(df.filter(F.col(key).isNull()))
 
 
 def join_pair_count(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -19,6 +19,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from settlewise.session import checkpoint_root
+
+
+# Hash buckets of number_rows. Fixed, so that the same rows get the same numbers in every session.
+NUMBER_BUCKETS = 1024
+
 
 def _partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -49,6 +55,9 @@ def add_ordinal(df: DataFrame, order: list[Column], name: str = "ordinal", parti
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__mid", F.monotonically_increasing_id())
     )
+    # Range borders come from a sample. Both branches below must see the same ones.
+    checkpoint_root(df.sparkSession)
+    ordered = ordered.checkpoint()
     sizes = ordered.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
@@ -72,7 +81,7 @@ def number_rows(
     1..n, not a sort order. With ``size_name`` each row also gets its group's size.
     """
     group = list(group or [])
-    b = buckets or _partitions(df)
+    b = buckets or NUMBER_BUCKETS
     keyed = df.withColumn("__b", F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(b)))
     cells = keyed.groupBy(*group, "__b").agg(F.count(F.lit(1)).alias("__n"))
     gw = Window.partitionBy(*group) if group else Window.partitionBy()

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlewise.functions.times import as_date, days_until
-from settlewise.operators.skew import split_hot_join
+from settlewise.operators.skew import salted_join
 
 # Inclusive upper bounds of the notional (price x amount) and the value risk of each band;
 # a notional above the last bound scores 7, a NULL notional 0.
@@ -149,7 +149,7 @@ def risk_factors(allocations: DataFrame, blocks: DataFrame, as_of, keep_block_id
     Inner join: allocations without a block are dropped; a repeated block id repeats the
     allocation. A NULL id matches nothing.
     """
-    joined = split_hot_join(_alloc_side(allocations, as_of), _block_side(blocks), "block_trade_id")
+    joined = salted_join(_alloc_side(allocations, as_of), _block_side(blocks), "block_trade_id")
     cols = [
         "allocation_id",
         F.col("__v").cast("double").alias("value_risk"),

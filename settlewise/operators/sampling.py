@@ -117,11 +117,6 @@ def daily_pool(
     return kept.drop("__rank_u")
 
 
-# Largest domain (distinct tuples) drawn from through a broadcast array; larger domains are
-# drawn through equi-joins on a drawn index instead.
-MAX_ARRAY_DOMAIN = 100_000
-
-
 class DomainDraw:
     """One uniform draw per row from a distinct-value domain (see :func:`pick_many`)."""
 
@@ -135,54 +130,8 @@ class DomainDraw:
         self.null_group_matches = null_group_matches
 
 
-def _group_key(cols: list[str]):
-    return F.to_json(F.struct(*[F.col(c) for c in cols]))
-
-
-def pick_many(rows: DataFrame, draws: list[DomainDraw], seed: int, max_array: int = MAX_ARRAY_DOMAIN) -> DataFrame:
-    """Apply several uniform domain draws to ``rows``.
-
-    The domain sizes are counted first, in one small job. Domains of at most ``max_array``
-    tuples (checked, so the broadcast is bounded) become sorted arrays in a single
-    broadcast row, and each draw is an ``element_at`` inside the projection: no shuffle of
-    ``rows`` at all. Larger domains fall back to :func:`pick_uniform` (equi-joins).
-    """
-    sizes = None
-    for i, d in enumerate(draws):
-        s = d.domain.agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
-        sizes = s if sizes is None else sizes.unionByName(s)
-    counted = {r["i"]: r["n"] for r in sizes.collect()} if draws else {}
-    small = [i for i, d in enumerate(draws) if counted.get(i, 0) <= max_array]
-    arrays = None
-    for i in small:
-        d = draws[i]
-        tuples = F.sort_array(F.collect_list(F.struct(*[F.col(c) for c in d.value_cols])))
-        if d.group:
-            per_group = d.domain.groupBy(*d.group).agg(tuples.alias("__a"))
-            one = per_group.agg(F.map_from_entries(F.collect_list(F.struct(_group_key(d.group), F.col("__a")))).alias(f"__d{i}"))
-        else:
-            one = d.domain.agg(tuples.alias(f"__d{i}"))
-        arrays = one if arrays is None else arrays.crossJoin(one)
-    out = rows
-    if arrays is not None:
-        out = out.crossJoin(F.broadcast(arrays))
-        for i in small:
-            d = draws[i]
-            arr = F.col(f"__d{i}")
-            if d.group:
-                found = F.element_at(arr, _group_key(d.group))
-                if not d.null_group_matches:
-                    nulls = None
-                    for g in d.group:
-                        nulls = F.col(g).isNull() if nulls is None else nulls | F.col(g).isNull()
-                    found = F.when(~nulls, found)
-                arr = found
-            idx = draw_index(uniform(seed, d.tag, *d.row_key), F.coalesce(F.size(arr), F.lit(0)))
-            picked = F.when(idx.isNotNull(), F.element_at(arr, idx.cast("int")))
-            out = out.withColumn(f"__p{i}", picked)
-            out = out.withColumns({c: F.col(f"__p{i}")[c] for c in d.value_cols}).drop(f"__p{i}")
-        out = out.drop(*[f"__d{i}" for i in small])
-    for i, d in enumerate(draws):
-        if i not in small:
-            out = pick_uniform(out, d.domain, d.value_cols, seed, d.tag, d.row_key, d.group, d.null_group_matches)
-    return out
+def pick_many(rows: DataFrame, draws: list[DomainDraw], seed: int) -> DataFrame:
+    """Apply several uniform domain draws to ``rows``, one after the other (see :func:`pick_uniform`)."""
+    for d in draws:
+        rows = pick_uniform(rows, d.domain, d.value_cols, seed, d.tag, d.row_key, d.group, d.null_group_matches)
+    return rows

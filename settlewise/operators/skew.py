@@ -1,13 +1,10 @@
-"""Equi-joins that split hot keys off the shuffle.
+"""Equi-joins whose hot keys are spread over several tasks.
 
-A single block can carry a large share of all allocations. Joined by a plain shuffle, all
-of its rows meet in one task. ``split_hot_join`` first counts rows per key on a sample of
-the key column (partial aggregation, one small job), takes the keys holding at least
-``hot_share`` of the rows -- at most 2 / hot_share of them, a bound fixed before
-running -- and joins their rows
-map-side against a broadcast of the matching rows of the other side, whose size is
-checked first. Every other row takes the ordinary shuffle join. AQE skew splitting stays
-on as a second line of defence.
+A single block can carry a tenth of all allocations, and an empty LEI stands on a quarter of
+the accounts. Joined on the key alone, all these rows would meet in one task. Every left row
+therefore gets a salt from its own values, each right row is repeated once per salt, and the
+join is on key and salt. The route is the same for every size, key and kind of input, streams
+included.
 """
 
 from __future__ import annotations
@@ -15,82 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys holding at least this share of the left side's rows are joined through a broadcast.
-HOT_SHARE = 0.01
-# Largest number of right-side rows of hot keys that may be broadcast.
-MAX_HOT_ROWS = 1_000_000
-# Left sides read from less than this many bytes of files are joined plainly: one task can
-# take even their hottest key, and counting keys would cost more than it saves.
-MIN_SPLIT_INPUT_BYTES = 64 << 20
-MAX_SIZED_FILES = 64
+# Tasks that share one key; the right side, the smaller one, is repeated this many times.
+SALTS = 8
 
 
-def input_bytes(df: DataFrame) -> int | None:
-    """Total size of the files ``df`` reads (0 for data not read from files), or None when
-    there are too many files to size cheaply."""
-    files = df.inputFiles()
-    if len(files) > MAX_SIZED_FILES:
-        return None
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
+def salted_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """``left.join(right, key, how)`` for ``how`` of 'inner', 'left' or 'left_anti'.
 
-
-# Input bytes whose rows are counted when looking for hot keys; larger inputs are sampled
-# down to about this much, so finding hot keys never shuffles every distinct key.
-SAMPLED_INPUT_BYTES = 1 << 25
-UNSIZED_SAMPLE = 0.001
-
-
-def hot_keys(df: DataFrame, key: str, hot_share: float = HOT_SHARE) -> list:
-    """Non-NULL values of ``key`` holding about ``hot_share`` of the rows or more.
-
-    Counted on a sample of the key column sized from the input (the whole column when
-    small). Only the route a row takes depends on the answer, never the join's result.
-    At most 2 / hot_share keys are returned.
-    """
-    size = input_bytes(df)
-    if size is None:
-        fraction = UNSIZED_SAMPLE
-    else:
-        fraction = 1.0 if size == 0 else min(1.0, SAMPLED_INPUT_BYTES / size)
-    keys = df.select(key)
-    if fraction < 1.0:
-        keys = keys.sample(fraction=fraction, seed=17)
-    counts = keys.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    total = keys.agg(F.count(F.lit(1)).alias("__total"))
-    threshold = F.col("__total") * F.lit(float(hot_share) / 2)
-    hot = counts.crossJoin(F.broadcast(total)).filter((F.col("__n") >= threshold) & (F.col("__n") > 1))
-    limit = int(2 / hot_share) + 1
-    return [r[0] for r in hot.select(key).limit(limit).collect()]
-
-
-def split_hot_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
-                   hot_share: float = HOT_SHARE, max_hot_rows: int = MAX_HOT_ROWS) -> DataFrame:
-    """``left.join(right, key, how)`` with the hot keys of ``left`` joined map-side.
-
-    ``how`` is 'inner' or 'left'. Streaming inputs, small inputs (read from under
-    ``MIN_SPLIT_INPUT_BYTES`` of files), inputs without hot keys and hot keys whose
-    right-side rows exceed ``max_hot_rows`` use the plain join.
+    NULL keys match nothing and are spread like the others. Neither side may have a column
+    ``__salt``.
     """
-    if left.isStreaming or right.isStreaming:
-        return left.join(right, key, how)
-    size = input_bytes(left)
-    if size is not None and 0 < size < MIN_SPLIT_INPUT_BYTES:
-        return left.join(right, key, how)
-    keys = hot_keys(left, key, hot_share)
-    if not keys:
-        return left.join(right, key, how)
-    is_hot = F.col(key).isin(keys)
-    hot_right = right.filter(is_hot)
-    if hot_right.limit(max_hot_rows + 1).count() > max_hot_rows:
-        return left.join(right, key, how)
-    hot_part = left.filter(is_hot).join(F.broadcast(hot_right), key, how)
-    cold_left = left.filter(F.col(key).isNull() | ~is_hot)
-    cold_part = cold_left.join(right.filter(F.col(key).isNull() | ~is_hot), key, how)
-    return hot_part.unionByName(cold_part)
+    salted = left.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in left.columns]), F.lit(SALTS)).cast("int"))
+    repeated = right.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return salted.join(repeated, [key, "__salt"], how).drop("__salt")

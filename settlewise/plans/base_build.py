@@ -24,7 +24,7 @@ from settlewise.functions.draws import uniform
 from settlewise.functions.ids import uuid4
 from settlewise.functions.times import business_time
 from settlewise.operators import columns, conform, defects, impute, lookups
-from settlewise.operators.skew import split_hot_join
+from settlewise.operators.skew import salted_join
 from settlewise.schemas import ALLOCATION_COLUMNS, BLOCK_COLUMNS, ENTITY_COLUMNS
 
 # Stable row identity carried by built tables, so later draws never depend on file layout.
@@ -65,16 +65,19 @@ def entered_by_lei(master: DataFrame) -> DataFrame:
     return master.filter(F.col("lei").isNotNull()).groupBy("lei").agg(F.min("bank_entered_datetime").alias("entered"))
 
 
-def build_blocks(raw: DataFrame, key: str, master: DataFrame, seed: int) -> DataFrame:
+def build_blocks(raw: DataFrame, key: str, master: DataFrame, seed: int, each_entry: bool = True) -> DataFrame:
     """Typed blocks in business hours with the counterparty's bank-entered time.
 
     The lookup is a left join on exact LEI text: one row per matching master entry, or one
     row with a NULL time when none matches. ``row_id`` identifies each output row (raw
-    row plus matched entry).
+    row plus matched entry). Without ``each_entry`` a block takes the earliest time of its
+    LEI and stays one row, however often the master repeats that LEI.
     """
     typed = conform.conform_blocks(raw, keep=[key])
     typed = typed.withColumn("tradedatetime", business_time(F.col("tradedatetime"), uniform(seed, "block:time", F.col(key))))
     entered = master.select(F.col("lei"), F.col("bank_entered_datetime").alias("gmei_entered"), F.col("uid").alias("__uid"))
+    if not each_entry:
+        entered = entered_by_lei(master).select("lei", F.col("entered").alias("gmei_entered"), F.lit("").alias("__uid"))
     joined = lookups.left_lookup(typed, entered, "block_lei", "lei")
     joined = joined.withColumn(ROW_ID, F.concat_ws("|", F.col(key), F.coalesce(F.col("__uid"), F.lit(""))))
     return joined.select(*BLOCK_COLUMNS, ROW_ID)
@@ -145,7 +148,7 @@ def build_allocations(raw: DataFrame, key: str, blocks: DataFrame, block_key: st
     """
     typed = conform.conform_allocations(raw, keep=[key])
     b = blocks.select("block_trade_id", F.col("tradedatetime").alias("__block_time"), F.col(block_key).alias("__bkey"))
-    pairs = split_hot_join(typed, b, "block_trade_id")
+    pairs = salted_join(typed, b, "block_trade_id")
     pk = F.concat_ws("|", F.col(key), F.col("__bkey"))
     t = F.col("__block_time")
     pairs = pairs.withColumn("__pk", pk)

@@ -4,8 +4,7 @@ Exports are headerless, tab-separated and CSV-quoted. They keep every value: NUL
 written as ``\\N`` and an empty text as ``""``; quotes are doubled; tabs, newlines and
 padding inside a field survive because the field is quoted and whitespace is never
 trimmed; timestamps carry all six fraction digits; doubles are written in full.
-The one text that cannot survive is the two characters ``\\N`` themselves, which read
-back as NULL.
+A text that itself reads ``\\N`` is written with one more backslash, which reading takes off.
 Reading binds columns by position to a declared schema, like an external table.
 """
 
@@ -43,20 +42,27 @@ TSV_READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
+    "lineSep": "\n",
     "mode": "FAILFAST",
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
 }
 
 
+def _each_text(df: DataFrame, pattern: str, new: str) -> DataFrame:
+    texts = {f.name for f in df.schema if isinstance(f.dataType, T.StringType)}
+    return df.select(*[F.regexp_replace(f"`{c}`", pattern, new).alias(c) if c in texts else F.col(f"`{c}`") for c in df.columns])
+
+
 def export_tsv(df: DataFrame, root: str, name: str) -> str:
     """Export ``df`` as a new run of the tab-separated table ``name``; returns its path."""
-    return stage.publish(df, root, name, fmt="csv", **TSV_WRITE_OPTIONS)
+    return stage.publish(_each_text(df, r"^(\\+N)$", r"\\$1"), root, name, fmt="csv", **TSV_WRITE_OPTIONS)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a folder of headerless tab-separated files, binding columns by position."""
-    return spark.read.format("csv").options(**TSV_READ_OPTIONS).schema(schema).load(path)
+    read = spark.read.format("csv").options(**TSV_READ_OPTIONS).schema(schema).load(path)
+    return _each_text(read, r"^\\(\\+N)$", "$1")
 
 
 def read_exported_tsv(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
@@ -81,7 +87,7 @@ def read_raw_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFram
     schema = all_text(header)
     df = (
         spark.read.schema(schema)
-        .options(header="true", multiLine="true", escape='"', mode="FAILFAST",
+        .options(header="true", multiLine="true", escape='"', mode="FAILFAST", enforceSchema="false",
                  ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
                  encoding="UTF-8")
         .csv(path)

@@ -215,22 +215,38 @@ def test_draws_repeatable(spark, sf_dir):
     assert a == b
 
 
-def test_array_and_join_draws_agree_on_laws(spark, sf_dir):
+def test_domain_draws_stay_in_their_group(spark, sf_dir):
     from settlewise.operators import sampling
 
     booked = spark.read.parquet(f"{sf_dir}/block_extract.parquet")
     rows = spark.read.parquet(f"{sf_dir}/served_blocks.parquet").select("block_trade_id", "base_product")
     spec = [sampling.DomainDraw(booked, ["asset_class", "sub_product"], "t", [F.col("block_trade_id")], group=["base_product"])]
-    via_array = sampling.pick_many(rows, spec, 42).collect()
-    via_join = sampling.pick_many(rows, spec, 42, max_array=0).collect()
+    picked = sampling.pick_many(rows, spec, 42).collect()
     pairs = {tuple(r) for r in booked.select("base_product", "asset_class", "sub_product").distinct().collect()}
-    for picked in (via_array, via_join):
-        assert len(picked) == rows.count()
-        for r in picked:
-            if any(p[0] == r["base_product"] for p in pairs):
-                assert (r["base_product"], r["asset_class"], r["sub_product"]) in pairs
-            else:
-                assert r["asset_class"] is None
+    assert len(picked) == rows.count()
+    for r in picked:
+        if any(p[0] == r["base_product"] for p in pairs):
+            assert (r["base_product"], r["asset_class"], r["sub_product"]) in pairs
+        else:
+            assert r["asset_class"] is None
+
+
+@pytest.mark.parametrize("job", ["sample_with_replacement", "pair_samples", "impute_counterparty"])
+def test_draws_do_not_depend_on_shuffle_partitions(spark, small_dir, job):
+    results = []
+    for n in ("8", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", n)
+        results.append(sorted(map(repr, getattr(dj, job)(spark, small_dir).collect())))
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
+
+
+def test_ordinal_by_one_column_carrying_others(spark):
+    df = spark.range(0, 80000, numPartitions=6).select(
+        F.xxhash64("id").alias("k"), F.col("id").alias("a"), F.col("id").cast("string").alias("b"))
+    rows = numbering.add_ordinal(df, [F.col("k")]).orderBy("ordinal").collect()
+    assert [r["ordinal"] for r in rows] == list(range(1, 80001))
+    assert all(x["k"] <= y["k"] for x, y in zip(rows, rows[1:]))
 
 
 def test_imputation_audit_tracks_gate(spark, bench_dir):

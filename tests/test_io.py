@@ -2,6 +2,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from settlewise.jobs import io_jobs, risk_jobs
 from settlewise.operators import hierarchy
@@ -85,3 +86,25 @@ def test_cycle_and_missing_parent(spark):
 def test_work_root_follows_checkpoint_dir(spark):
     assert work_root(spark).startswith(spark.conf.get("spark.checkpoint.dir").rstrip("/"))
     assert all_text(["a"]).fieldNames() == ["a"]
+
+
+def test_tsv_keeps_line_breaks_and_null_token(spark, tmp_path):
+    from settlewise.sources import delimited
+
+    # Made-up texts that the format itself uses.
+    given = [("a\rb", 1), ("a\r\nb", 2), ("\\N", 3), ("\\\\N", 4), (None, 5), ("", 6), ("x\ty", 7)]
+    df = spark.createDataFrame(given, "t string, n int").coalesce(1)
+    path = delimited.export_tsv(df, str(tmp_path), "odd")
+    assert sorted(map(tuple, delimited.read_tsv(spark, path, df.schema).collect()), key=lambda r: r[1]) == given
+
+
+def test_iso_time_keeps_its_wall_clock_in_any_session(spark):
+    from settlewise.functions.parsing import try_iso_timestamp
+
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = spark.createDataFrame([("2016-03-13T02:30:00Z",)], "t string").select(
+            try_iso_timestamp(F.col("t")).cast("string")).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row[0] == "2016-03-13 02:30:00"

@@ -178,3 +178,20 @@ def test_null_desk_makes_no_block_and_null_product_a_block(spark):
     assert len(nulls) == 61 and all(r["upi"] is None and r["asset_class"] is None for r in nulls)
     days = {r["tradedatetime"].date() for r in gen}
     assert len(days) == 61 and min(days) == dt.date(2017, 4, 10)
+
+
+def test_repeated_register_entries_do_not_multiply_blocks(spark, small_dir):
+    raw = spark.read.parquet(f"{small_dir}/block_extract.parquet")
+    assert pj.base_block_build(spark, small_dir).count() == raw.count()
+
+
+def test_generated_blocks_replace_earlier_ones(spark, small_dir):
+    from settlewise.sources import stage
+
+    root = pj.pipeline_root(spark, small_dir)
+    sizes = []
+    for _ in range(2):
+        made = pj.generate_blocks(spark, small_dir, days_ahead=1).count()
+        table = stage.read_current(spark, root, "future_blocks")
+        sizes.append((made, table.count(), table.filter("transaction_location = 'custom'").count()))
+    assert sizes[0] == sizes[1] and sizes[0][0] == sizes[0][2]

@@ -1,44 +1,27 @@
 from pyspark.sql import functions as F
 
-import pytest
+from settlewise.operators.skew import SALTS, salted_join
 
-from settlewise.operators import skew
-from settlewise.operators.skew import hot_keys, split_hot_join
 
-
-@pytest.fixture(autouse=True)
-def split_small_inputs(monkeypatch):
-    # The test tables are small; lower the size gate so the split path is exercised.
-    monkeypatch.setattr(skew, "MIN_SPLIT_INPUT_BYTES", 0)
-
-
-def test_hot_key_found_and_join_unchanged(spark, sf_dir):
-    a = spark.read.parquet(f"{sf_dir}/served_allocations.parquet").select("allocation_id", "block_trade_id")
-    b = spark.read.parquet(f"{sf_dir}/served_blocks.parquet").select("block_trade_id", "base_product")
-    assert hot_keys(a, "block_trade_id")
-    for how in ("inner", "left"):
-        plain = sorted(map(tuple, a.join(b, "block_trade_id", how).collect()), key=repr)
-        split = sorted(map(tuple, split_hot_join(a, b, "block_trade_id", how).collect()), key=repr)
-        assert plain == split
-
-
-def test_hot_rows_skip_the_shuffle(spark):
+def test_join_unchanged(spark):
     # Made-up rows: one key holds half of the left side; NULL keys and repeats included.
     left = spark.range(0, 4000).select(
         F.when(F.col("id") % 2 == 0, F.lit("hot")).when(F.col("id") % 7 == 0, F.lit(None))
         .otherwise(F.col("id").cast("string")).alias("k"), F.col("id"))
     right = spark.createDataFrame([("hot", 1), ("hot", 2), ("3", 3), (None, 4)], "k string, v int")
-    out = split_hot_join(left, right, "k", "left")
-    assert out.count() == left.join(right, "k", "left").count()
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan
-    assert split_hot_join(left, right, "k", "inner", max_hot_rows=1).count() == left.join(right, "k").count()
-
-
-def test_small_inputs_join_plainly(spark, sf_dir, monkeypatch):
-    monkeypatch.setattr(skew, "MIN_SPLIT_INPUT_BYTES", 1 << 40)
-    a = spark.read.parquet(f"{sf_dir}/served_allocations.parquet")
-    assert skew.input_bytes(a) > 0
-    b = spark.read.parquet(f"{sf_dir}/served_blocks.parquet").select("block_trade_id", "tier")
-    plan = split_hot_join(a, b, "block_trade_id")._jdf.queryExecution().optimizedPlan().toString()
-    assert "Union" not in plan
+    for how in ("inner", "left", "left_anti"):
+        plain, salted = left.join(right, "k", how), salted_join(left, right, "k", how)
+        assert salted.columns == plain.columns
+        assert sorted(map(tuple, salted.collect()), key=repr) == sorted(map(tuple, plain.collect()), key=repr)
+
+
+def test_hot_key_is_spread_over_tasks(spark):
+    left = spark.range(0, 4000).select(F.lit("hot").alias("k"), "id")
+    right = spark.createDataFrame([("hot", 1)], "k string, v int").hint("merge")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        sizes = salted_join(left, right, "k").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert len(sizes) >= SALTS // 2
+    assert max(r["count"] for r in sizes) < 2000
