@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -28,17 +29,19 @@ from settlewise.llm.text import documents, window_hashes, word_hashes
 
 SHINGLE_WORDS = 4
 THRESHOLD_PERCENT = 80
-BANDS, ROWS = 28, 4
+# Bands of eight values seldom bring texts together that only share passages; 50 of them miss
+# one pair in 10,000 at the threshold itself and one in eight million at a similarity of 0.85.
+BANDS, ROWS = 50, 8
 # Signature values compared before each look at the posterior, and the probability below which a pair is dropped.
-BATCH = 16
+BATCH = 40
 MISS = 1e-6
-# How many times more pivots a bucket gets in each further round.
+# How many times more nodes become pivots in each further round.
 GROWTH = 8
 # Up to this many pairs (16 bytes each) are sent to the texts instead of the texts to them.
 SENT_PAIRS = 100_000
 
-_seeds = np.random.default_rng(20).integers(1, 1 << 63, (2, BANDS * ROWS), dtype=np.uint64)
-MASKS, FACTORS = _seeds[0], _seeds[1] | np.uint64(1)
+_seeds = np.random.default_rng(20).integers(1, 1 << 32, (2, BANDS * ROWS, 1), dtype=np.uint32)
+MASKS, FACTORS = _seeds[0], _seeds[1] | np.uint32(1)
 
 
 def shingles(text: str | None, length: int = SHINGLE_WORDS) -> np.ndarray:
@@ -51,12 +54,15 @@ LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
-    """For each of the hash functions, the leading 32 bits of its least value over the set."""
-    least = np.full(len(FACTORS), np.iinfo(np.uint64).max, np.uint64)
-    for i in range(0, len(hashes), 2048):
-        part = hashes[i:i + 2048]
-        least = np.minimum(least, ((part ^ MASKS[:, None]) * FACTORS[:, None]).min(axis=1))
-    return (least >> np.uint64(32)).astype("<u4")
+    """For each of the hash functions, one byte that tells its least value over the set.
+
+    Different values share a byte once in 256 times, which can only keep a pair for longer.
+    """
+    codes = (hashes >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(FACTORS), np.iinfo(np.uint32).max, np.uint32)
+    for i in range(0, len(codes), 512):
+        least = np.minimum(least, ((codes[i:i + 512] ^ MASKS) * FACTORS).min(axis=1))
+    return (least * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8)
 
 
 def least_matches(threshold: float = THRESHOLD_PERCENT / 100, miss: float = MISS) -> dict[int, int]:
@@ -107,8 +113,7 @@ def band_members(nodes: DataFrame) -> DataFrame:
     The first pivot is the node that meets most others over all its buckets: the text that a
     group of edited copies comes from is closer to each copy than the copies are to each other.
     """
-    width = 4 * ROWS
-    keys = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", 1 + width * i, width)) for i in range(BANDS)])
+    keys = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", 1 + ROWS * i, ROWS)) for i in range(BANDS)])
     members = nodes.select(F.explode(keys).alias("bucket"), "node", _turn("node").alias("turn"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(members.join(sizes, "bucket"))
@@ -118,7 +123,7 @@ def band_members(nodes: DataFrame) -> DataFrame:
 
 
 def _turn(node: str) -> F.Column:
-    """A number between 0 and 1 that decides when a node is a pivot; the same in all its buckets."""
+    """A number from 0 to 1 that decides when a node is a pivot: at once in all its buckets, so pairs seldom meet again."""
     return F.shiftrightunsigned(F.xxhash64(F.lit("turn"), node), 11) / float(1 << 53)
 
 
@@ -127,7 +132,7 @@ def link(members: DataFrame, texts: DataFrame) -> DataFrame:
 
     ``texts`` has ``node``, ``n_shingles``, ``signature`` and ``text`` of every member.
     """
-    roots, earlier, pivots = None, 0, 1
+    roots, earlier, share = None, None, 0.0
     while True:
         if roots is not None:
             moved = roots.select("node", F.col("root").alias("moved"))
@@ -136,13 +141,15 @@ def link(members: DataFrame, texts: DataFrame) -> DataFrame:
             members = members.join(groups.select("bucket"), "bucket")
         else:
             members = members.withColumn("root", F.col("node"))
-        # A node has its turn once, when its number falls under the share of pivots in its bucket.
-        had = lambda n: F.lit(n > 0) & ((F.col("node") == F.col("first")) | (F.lit(n > 1) & (F.col("turn") <= n / F.col("size"))))
-        members = stored(members.where(F.lit(pivots == 1) | (F.col("size") > earlier)).select(
-            "bucket", "node", "root", "size", "first", "turn"))
-        if members.isEmpty():
+        members = stored(members.select("bucket", "node", "root", "size", "first", "turn"))
+        largest = members.agg(F.max("size")).first()[0]
+        if largest is None:
             return roots
-        before = members.withColumn("done", had(earlier)).withColumn("now", had(pivots) & ~F.col("done"))
+        if earlier is not None:
+            share = max(share, 1 / largest) * GROWTH
+        # The first pivots of the buckets have their turn in the first round, a growing share of the others later.
+        had = lambda part: F.lit(False) if part is None else (F.col("node") == F.col("first")) | (F.col("turn") < part)
+        before = members.withColumn("done", had(earlier)).withColumn("now", had(share) & ~F.col("done"))
         chosen = before.where("now").select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))
         others = before.where("not done").select(
             "bucket", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("now").alias("both"))
@@ -155,7 +162,9 @@ def link(members: DataFrame, texts: DataFrame) -> DataFrame:
             # Join the new links with what was known: every node keeps a link to its root.
             known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
             roots = components(known.union(found.select("node", "root")))
-        earlier, pivots = pivots, pivots * GROWTH
+        if share >= 1:
+            return roots
+        earlier = share
 
 
 def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -164,13 +173,15 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
     @F.pandas_udf("boolean")
     def promising(a: pd.Series, b: pd.Series) -> pd.Series:
-        values = lambda s: np.frombuffer(b"".join(s), "<u4").reshape(len(s), -1)
+        values = lambda s: np.frombuffer(b"".join(s), np.uint8).reshape(len(s), -1)
         return pd.Series(may_match(values(a), values(b)) if len(a) else np.zeros(0, bool))
 
     @F.pandas_udf("boolean")
     def similar(a: pd.Series, b: pd.Series) -> pd.Series:
+        recent = lru_cache(64)(shingles)  # a text often comes with many partners in a row
+
         def test(x: str, y: str) -> bool:
-            x, y = shingles(x), shingles(y)
+            x, y = recent(x), recent(y)
             common = len(np.intersect1d(x, y, assume_unique=True))
             return 100 * common >= THRESHOLD_PERCENT * (len(x) + len(y) - common)
         return pd.Series([test(x, y) for x, y in zip(a, b)], dtype=bool)
