@@ -1,10 +1,12 @@
 """Near-duplicate documents: MinHash bands propose pairs, sequential Bayesian tests prune them.
 
 Documents with the same set of shingles are one node. Nodes that share a band of their MinHash
-signature share a bucket. Inside a bucket not all pairs are tried: a few pivots are compared
-with the members of other groups, links merge groups, and only buckets that still hold several
-groups go on, with more pivots each time. In the end each pair of a bucket is linked,
-tested, or joined through others, so no group is missed and large ones cost little.
+signature share a bucket. Inside a bucket not all pairs are tried. First every member meets one
+pivot. Two texts that are linked, but not both to the pivot, share a shingle that the pivot lacks
+(or are a little shorter than it). So a bucket that still holds several groups is divided into
+smaller ones by such shingles, and those are compared through more and more pivots. In the end
+each pair of a bucket is linked, ruled out, tested, or joined through others, so no group is
+missed and many different edits of one text cost little.
 
 A pair's signatures are compared piece by piece. It is dropped once the posterior probability
 that its similarity reaches the threshold falls under ``MISS``. Survivors are confirmed on their
@@ -108,18 +110,22 @@ def summarise(docs: DataFrame) -> DataFrame:
 
 
 def band_members(nodes: DataFrame) -> DataFrame:
-    """``bucket``, ``node``, its ``turn``, and the bucket's ``size`` and ``first`` pivot, for buckets of two or more.
+    """``bucket`` and ``node``: one bucket for each band of the signature."""
+    keys = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", 1 + ROWS * i, ROWS)) for i in range(BANDS)])
+    return nodes.select(F.explode(keys).alias("bucket"), "node")
+
+
+def with_pivots(members: DataFrame) -> DataFrame:
+    """``members`` with the node's ``turn`` and the bucket's ``size`` and ``first`` pivot, for buckets of two or more.
 
     The first pivot is the node that meets most others over all its buckets: the text that a
     group of edited copies comes from is closer to each copy than the copies are to each other.
     """
-    keys = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", 1 + ROWS * i, ROWS)) for i in range(BANDS)])
-    members = nodes.select(F.explode(keys).alias("bucket"), "node", _turn("node").alias("turn"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(members.join(sizes, "bucket"))
+    members = stored(members.withColumn("turn", _turn("node")).join(sizes, "bucket"))
     meets = members.groupBy("node").agg(F.sum("size").alias("met"))
     first = members.join(meets, "node").groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("first"))
-    return members.join(first, "bucket")
+    return stored(members.join(first, "bucket"))
 
 
 def _turn(node: str) -> F.Column:
@@ -127,46 +133,97 @@ def _turn(node: str) -> F.Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit("turn"), node), 11) / float(1 << 53)
 
 
-def link(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """``node`` and ``root`` of all nodes that are linked to others.
+def link(members: DataFrame, texts: DataFrame) -> DataFrame | None:
+    """``node`` and ``root`` of all nodes that are linked to others; None if there are none.
 
     ``texts`` has ``node``, ``n_shingles``, ``signature`` and ``text`` of every member.
     """
-    roots, earlier, share = None, None, 0.0
+    members = unsettled(members, None)
+    roots = compare(members, None, 0.0, texts, None)
+    members = with_pivots(divided(unsettled(members, roots), texts))
+    earlier, share = None, 0.0
     while True:
-        if roots is not None:
-            moved = roots.select("node", F.col("root").alias("moved"))
-            members = members.join(moved, "node", "left").withColumn("root", F.coalesce("moved", "root")).drop("moved")
-            groups = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-            members = members.join(groups.select("bucket"), "bucket")
-        else:
-            members = members.withColumn("root", F.col("node"))
-        members = stored(members.select("bucket", "node", "root", "size", "first", "turn"))
+        members = unsettled(members, roots)
         largest = members.agg(F.max("size")).first()[0]
         if largest is None:
             return roots
         if earlier is not None:
             share = max(share, 1 / largest) * GROWTH
-        # The first pivots of the buckets have their turn in the first round, a growing share of the others later.
-        had = lambda part: F.lit(False) if part is None else (F.col("node") == F.col("first")) | (F.col("turn") < part)
-        before = members.withColumn("done", had(earlier)).withColumn("now", had(share) & ~F.col("done"))
-        chosen = before.where("now").select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))
-        others = before.where("not done").select(
-            "bucket", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("now").alias("both"))
-        pairs = others.join(chosen, "bucket").where("root_a <> root_b and (not both or a < b)").select(
-            F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = components(confirm(pairs, texts))
-        if roots is None:
-            roots = found
-        elif not found.isEmpty():
-            # Join the new links with what was known: every node keeps a link to its root.
-            known = roots.select(F.col("node").alias("a"), F.col("root").alias("b"))
-            roots = components(known.union(found.select("node", "root")))
+        roots = compare(members, earlier, share, texts, roots)
         if share >= 1:
             return roots
         earlier = share
 
 
+def unsettled(members: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """The members, with their ``root``, of buckets that hold more than one group."""
+    members = members.select("bucket", "node", "size", "first", "turn")
+    if roots is None:
+        return stored(members.withColumn("root", F.col("node")))
+    members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    groups = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    return stored(members.join(groups.select("bucket"), "bucket"))
+
+
+def compare(members: DataFrame, earlier: float | None, share: float, texts: DataFrame,
+            roots: DataFrame | None) -> DataFrame | None:
+    """``roots`` after the pivots whose turn is below ``share`` met the other groups of their buckets.
+
+    First pivots have their turn at once. Those below ``earlier`` have had it; None: nobody has.
+    """
+    had = lambda part: F.lit(False) if part is None else (F.col("node") == F.col("first")) | (F.col("turn") < part)
+    before = members.withColumn("done", had(earlier)).withColumn("now", had(share) & ~F.col("done"))
+    chosen = before.where("now").select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))
+    others = before.where("not done").select(
+        "bucket", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("now").alias("both"))
+    pairs = others.join(chosen, "bucket").where("root_a <> root_b and (not both or a < b)").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    links = confirm(pairs, texts)
+    if links.isEmpty():
+        return roots
+    # Every node keeps a link to the root it had.
+    return components(links if roots is None else links.union(roots.select("node", "root")))
+
+
+def beyond(text: str, pivot: str) -> np.ndarray:
+    """Keys of which two texts that are linked, but not both linked to ``pivot``, have one in common.
+
+    Let x and y have n and m shingles and share s, and the pivot hold c of those of x.
+    A link needs 9 s >= 4 (n + m), so s is at least 0.8 n, and at least 0.8 n - c of the shared
+    shingles are ones the pivot lacks. Both texts list theirs in one order, so each may leave
+    out all but one of as many from the end of its list. If the pivot holds all that they share,
+    then s <= c, and m <= 9 c / 4 - n. Where x isn't linked to the pivot, that makes y the
+    smaller of the two, so such sizes are keys as well, in steps of at most 0.2 %.
+    """
+    own, other = shingles(text), shingles(pivot)
+    lacking = np.setdiff1d(own, other, assume_unique=True)
+    n, held = len(own), len(own) - len(lacking)
+    least = max(1, -(-4 * n // 5) - held)
+    step = lambda size: int(math.log(size) * 500)
+    sizes = {step(n)} if n < len(other) and 5 * held >= 4 * n else set()
+    if 4 * (n + len(other)) > 9 * held and 5 * held >= 4 * n:
+        sizes.update(range(step(-(-4 * n // 5)), step(max(1, 9 * held // 4 - n)) + 1))
+    return np.concatenate([lacking[:max(0, len(lacking) - least + 1)].view(np.int64), np.array(sorted(sizes), np.int64)])
+
+
+def divided(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``bucket`` and ``node`` of smaller buckets that still bring together all pairs not settled by the first pivots."""
+    @F.pandas_udf("array<long>")
+    def keys(text: pd.Series, pivot: pd.Series) -> pd.Series:
+        return pd.Series([beyond(x, p) for x, p in zip(text, pivot)], dtype=object)
+
+    met = stored(members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
+    found = with_texts(met, texts).select("a", "b", F.explode(keys("text_b", "text_a")).alias("key"))
+    return stored(found.select(F.xxhash64("a", "key").alias("bucket"), F.col("b").alias("node")))
+
+
+def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Stored ``pairs`` (``a``, ``b``) with ``text_a`` and ``text_b``."""
+    side = lambda at: texts.select(F.col("node").alias(at), F.col("text").alias(f"text_{at}"))
+    sent = F.broadcast(pairs) if pairs.count() <= SENT_PAIRS else pairs
+    return side("b").join(sent, "b").join(side("a"), "a")
+
+
 def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets are as similar as the threshold asks."""
     side = lambda at, *columns: texts.select(F.col("node").alias(at), *[F.col(c).alias(f"{c}_{at}") for c in columns])
@@ -190,9 +247,7 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     sizes = (F.least("n_shingles_a", "n_shingles_b"), F.greatest("n_shingles_a", "n_shingles_b"))
     left = stored(signed.where(100 * sizes[0] >= THRESHOLD_PERCENT * sizes[1]).where(
         promising("signature_a", "signature_b")).select("a", "b"))
-    sent = (lambda df: F.broadcast(df)) if left.count() <= SENT_PAIRS else (lambda df: df)
-    first = side("b", "text").join(sent(left), "b")
-    return stored(first.join(side("a", "text"), "a").where(similar("text_a", "text_b")).select("a", "b"))
+    return stored(with_texts(left, texts).where(similar("text_a", "text_b")).select("a", "b"))
 
 
 def group(docs: DataFrame) -> DataFrame:
@@ -205,7 +260,7 @@ def group(docs: DataFrame) -> DataFrame:
     nodes = summaries.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
     nodes = stored(nodes)
-    members = stored(band_members(nodes))
+    members = with_pivots(band_members(nodes))
     active = nodes.join(members.select("node").distinct(), "node", "left_semi").drop("set_id")
     texts = stored(docs.select(F.col("doc_id").alias("node"), "text").join(active, "node").dropDuplicates(["node"]))
     roots = link(members, texts)

@@ -64,12 +64,13 @@ def test_quality_drops_lines_then_documents(spark):
     assert got[1]["text"] == good + "\n" + more and got[1]["n_chars"] == len(good + more) + 1
 
 
-def test_near_duplicates_match_brute_force(docs):
+def near_groups(texts):
+    """Set size and smallest linked id of every text, from all pairs."""
     def shingles(text):
         w = split((text or "").translate(near_dedup.LOWER))
         return {tuple(w[i:i + 4]) for i in range(max(1, len(w) - 3))} if w else set()
 
-    sets = {d: shingles(t) for d, t, *_ in ROWS}
+    sets = {d: shingles(t) for d, t in texts.items()}
     parent = {d: d for d in sets}
 
     def root(x):
@@ -80,10 +81,35 @@ def test_near_duplicates_match_brute_force(docs):
             if a < b and sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 low, high = sorted((root(a), root(b)))
                 parent[high] = low
+    return {d: (len(sets[d]), root(d)) for d in sets}
+
+
+def test_near_duplicates_match_brute_force(docs):
+    expected = near_groups({d: t for d, t, *_ in ROWS})
     got = rows(near_dedup.group(docs))
-    assert {d: (got[d]["n_shingles"], got[d]["component_id"]) for d in sets} == {d: (len(sets[d]), root(d)) for d in sets}
+    assert {d: (got[d]["n_shingles"], got[d]["component_id"]) for d in expected} == expected
     kept = rows(near_dedup.one_of_each_group(docs))
-    assert sorted(kept) == sorted(d for d in sets if root(d) == d)
+    assert sorted(kept) == sorted(d for d, (_, root) in expected.items() if root == d)
+
+
+def edited(text, n):
+    """``text`` with ``n`` words replaced, or left out one time in four."""
+    words = text.split()
+    for i in R.sample(range(len(words)), n):
+        words[i] = R.choice(["", *R.sample(VOCABULARY, 3)])
+    return " ".join(w for w in words if w)
+
+
+def test_many_edits_of_one_text(spark):
+    base = prose(150)
+    texts = [base] + [edited(base, R.randint(1, 12)) for _ in range(150)]
+    # Edits of far edits: linked to each other, but not to the text that all come from.
+    texts += [edited(t, R.randint(1, 3)) for t in texts[1:] for _ in range(2)]
+    R.shuffle(texts)
+    expected = near_groups(dict(enumerate(texts)))
+    assert 5 < len({root for _, root in expected.values()}) < 200
+    got = rows(near_dedup.group(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert {d: (r["n_shingles"], r["component_id"]) for d, r in got.items()} == expected
 
 
 def test_repeated_passages_match_brute_force(docs):
