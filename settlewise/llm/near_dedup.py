@@ -185,36 +185,45 @@ def compare(members: DataFrame, earlier: float | None, share: float, texts: Data
     return components(links if roots is None else links.union(roots.select("node", "root")))
 
 
-def beyond(text: str, pivot: str) -> np.ndarray:
-    """Keys of which two texts that are linked, but not both linked to ``pivot``, have one in common.
+def beyond(text: str, pivot: str) -> tuple[np.ndarray, list[int]]:
+    """Keys that a text has and sizes that it accepts, to find what it is linked with apart from ``pivot``.
+
+    Two texts that are linked, but not both linked to the pivot, have a key in common, or one
+    has a size as key that the other accepts.
 
     Let x and y have n and m shingles and share s, and the pivot hold c of those of x.
     A link needs 9 s >= 4 (n + m), so s is at least 0.8 n, and at least 0.8 n - c of the shared
     shingles are ones the pivot lacks. Both texts list theirs in one order, so each may leave
     out all but one of as many from the end of its list. If the pivot holds all that they share,
-    then s <= c, and m <= 9 c / 4 - n. Where x isn't linked to the pivot, that makes y the
-    smaller of the two, so such sizes are keys as well, in steps of at most 0.2 %.
+    then s <= c, and m <= 9 c / 4 - n. Where x is not linked to the pivot, that makes y smaller
+    than the pivot, so such a y has its size as a key and x accepts it, in steps of 0.2 %.
     """
     own, other = shingles(text), shingles(pivot)
     lacking = np.setdiff1d(own, other, assume_unique=True)
     n, held = len(own), len(own) - len(lacking)
     least = max(1, -(-4 * n // 5) - held)
     step = lambda size: int(math.log(size) * 500)
-    sizes = {step(n)} if n < len(other) and 5 * held >= 4 * n else set()
-    if 4 * (n + len(other)) > 9 * held and 5 * held >= 4 * n:
-        sizes.update(range(step(-(-4 * n // 5)), step(max(1, 9 * held // 4 - n)) + 1))
-    return np.concatenate([lacking[:max(0, len(lacking) - least + 1)].view(np.int64), np.array(sorted(sizes), np.int64)])
+    keys = lacking[:max(0, len(lacking) - least + 1)].view(np.int64)
+    if 5 * held < 4 * n:
+        return keys, []
+    size = [step(n)] if n < len(other) else []
+    unlinked = 9 * held < 4 * (n + len(other))
+    accepted = range(step(-(-4 * n // 5)), step(max(1, 9 * held // 4 - n)) + 1) if unlinked else []
+    return np.append(keys, np.array(size, np.int64)), [a for a in accepted if a not in size]
 
 
 def divided(members: DataFrame, texts: DataFrame) -> DataFrame:
     """``bucket`` and ``node`` of smaller buckets that still bring together all pairs not settled by the first pivots."""
-    @F.pandas_udf("array<long>")
-    def keys(text: pd.Series, pivot: pd.Series) -> pd.Series:
-        return pd.Series([beyond(x, p) for x, p in zip(text, pivot)], dtype=object)
+    @F.pandas_udf("keys array<long>, accepted array<long>")
+    def found(text: pd.Series, pivot: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([beyond(x, p) for x, p in zip(text, pivot)], columns=["keys", "accepted"])
 
     met = stored(members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
-    found = with_texts(met, texts).select("a", "b", F.explode(keys("text_b", "text_a")).alias("key"))
-    return stored(found.select(F.xxhash64("a", "key").alias("bucket"), F.col("b").alias("node")))
+    met = stored(with_texts(met, texts).select("a", F.col("b").alias("node"), found("text_b", "text_a").alias("found")))
+    buckets = lambda keys: met.select("a", "node", F.explode(f"found.{keys}").alias("key")).select(
+        F.xxhash64("a", "key").alias("bucket"), "node")
+    having = buckets("keys")
+    return having.union(buckets("accepted").join(having.select("bucket"), "bucket", "left_semi"))
 
 
 def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
