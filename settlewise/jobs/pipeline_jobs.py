@@ -20,6 +20,7 @@ from settlewise import DEFAULT_AS_OF, DEFAULT_SEED
 from settlewise.functions.ids import SYSTEM_ID_PREFIXES
 from settlewise.functions.parsing import try_iso_timestamp
 from settlewise.operators import columns, lookups, risk
+from settlewise.operators.skew import salted_join
 from settlewise.plans import base_build, future
 from settlewise.schemas import (
     ALLOCATION_COLUMNS, BLOCK_COLUMNS, BLOCK_SCHEMA, ENTITY_COLUMNS, FUTURE_ALLOCATION_COLUMNS,
@@ -27,7 +28,7 @@ from settlewise.schemas import (
 )
 from settlewise.session import work_root
 from settlewise.sources import delimited, stage
-from settlewise.sources.tables import ROW_KEY, read_extract
+from settlewise.sources.tables import ROW_KEY, read_extract, read_table
 
 log = logging.getLogger("settlewise")
 
@@ -104,6 +105,18 @@ def base_entity_master(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF
     return _master(spark, tables_dir, pipeline_root(spark, tables_dir), as_of, seed)
 
 
+def complete_entity_master(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The entity master plus a stub per block counterparty that the register lacks; replaces the master."""
+    root = pipeline_root(spark, tables_dir)
+    master = _master(spark, tables_dir, root, as_of, seed).select(*ENTITY_COLUMNS)
+    stubs = base_build.stub_entities(read_extract(spark, tables_dir, "block_extract"), master, as_of, seed)
+    stubs = stage.replace_table(stubs, root, "entity_stubs")
+    full = master.unionByName(stubs)
+    columns.require_unique(full, list(SYSTEM_ID_PREFIXES), "system id")
+    log.info("stub entities=%d", stubs.count())
+    return _publish(full, root, "entity_master", ENTITY_COLUMNS)
+
+
 def build_blocks(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, seed: int = DEFAULT_SEED) -> DataFrame:
     """Typed blocks in business hours with the counterparty's bank registration time."""
     root = pipeline_root(spark, tables_dir)
@@ -154,10 +167,8 @@ def generate_blocks(spark: SparkSession, tables_dir: str, start=GENERATION_START
     Counterparties come from daily pools of the register (publication as entered time).
     Written as the ``generated_blocks`` stage table and appended to ``future_blocks``.
     """
-    booked = read_extract(spark, tables_dir, "block_extract")
-    gen = future.generate_blocks(booked, _register_pool(spark, tables_dir), ROW_KEY, start, seed, days_ahead)
     root = pipeline_root(spark, tables_dir)
-    out = _publish(gen, root, "generated_blocks", BLOCK_COLUMNS + ["day_index", "pair_index", "pairs"]).select(*BLOCK_COLUMNS)
+    out = _generated_run(spark, tables_dir, root, start, days_ahead, seed).select(*BLOCK_COLUMNS)
     _renew(out, root, "future_blocks", F.col("transaction_location") == "custom")
     return out
 
@@ -165,10 +176,8 @@ def generate_blocks(spark: SparkSession, tables_dir: str, start=GENERATION_START
 def generate_allocations(spark: SparkSession, tables_dir: str, start=GENERATION_START, days_ahead: int = future.DAYS_AHEAD,
                          per_day: int = future.PER_DAY, seed: int = DEFAULT_SEED) -> DataFrame:
     """Future allocations: per day, blocks generated so far paired with registered counterparties."""
-    booked = read_extract(spark, tables_dir, "block_extract")
     root = pipeline_root(spark, tables_dir)
-    gen = _publish(future.generate_blocks(booked, _register_pool(spark, tables_dir), ROW_KEY, start, seed, days_ahead),
-                   root, "generated_blocks", BLOCK_COLUMNS + ["day_index", "pair_index", "pairs"])
+    gen = _generated_run(spark, tables_dir, root, start, days_ahead, seed)
     cps = _register_pool(spark, tables_dir).filter(F.col("lei") != "")
     allocs = future.generate_allocations(spark, gen, cps, ROW_KEY, seed, days_ahead, per_day)
     out = _publish(allocs, root, "generated_allocations", FUTURE_ALLOCATION_COLUMNS)
@@ -178,6 +187,43 @@ def generate_allocations(spark: SparkSession, tables_dir: str, start=GENERATION_
     return out
 
 
+def _is_generated():
+    return F.coalesce(F.col("transaction_location") == "custom", F.lit(False))
+
+
+def _generated_run(spark, tables_dir, root, start, days_ahead, seed) -> DataFrame:
+    gen = future.generate_blocks(read_extract(spark, tables_dir, "block_extract"), _register_pool(spark, tables_dir),
+                                 ROW_KEY, start, seed, days_ahead)
+    return _publish(gen, root, "generated_blocks", BLOCK_COLUMNS + ["day_index", "pair_index", "pairs"])
+
+
+def renew_future_blocks(spark: SparkSession, tables_dir: str, start=GENERATION_START, days_ahead: int = future.DAYS_AHEAD,
+                        seed: int = DEFAULT_SEED) -> DataFrame:
+    """The served blocks with those of an earlier generation replaced by a new one."""
+    root = pipeline_root(spark, tables_dir)
+    gen = _generated_run(spark, tables_dir, root, start, days_ahead, seed).select(*BLOCK_COLUMNS)
+    log.info("generated blocks=%d", gen.count())
+    kept = read_table(spark, tables_dir, "served_blocks").filter(~_is_generated()).select(*BLOCK_COLUMNS)
+    return _publish(kept.unionByName(gen), root, "future_blocks", BLOCK_COLUMNS)
+
+
+def renew_future_allocations(spark: SparkSession, tables_dir: str, start=GENERATION_START, days_ahead: int = future.DAYS_AHEAD,
+                             per_day: int = future.PER_DAY, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The served allocations with those of earlier generated blocks replaced by a new generation.
+
+    With the same arguments, the new ones name the blocks that ``renew_future_blocks`` generates.
+    """
+    root = pipeline_root(spark, tables_dir)
+    gen = _generated_run(spark, tables_dir, root, start, days_ahead, seed)
+    pool = _register_pool(spark, tables_dir).filter(F.col("lei") != "")
+    new = _publish(future.generate_allocations(spark, gen, pool, ROW_KEY, seed, days_ahead, per_day),
+                   root, "generated_allocations", FUTURE_ALLOCATION_COLUMNS)
+    log.info("generated allocations=%d", new.count())
+    earlier = read_table(spark, tables_dir, "served_blocks").filter(_is_generated()).select("block_trade_id").distinct()
+    kept = salted_join(read_table(spark, tables_dir, "served_allocations"), earlier, "block_trade_id", "left_anti")
+    return _publish(kept.select(*FUTURE_ALLOCATION_COLUMNS).unionByName(new), root, "future_allocations", FUTURE_ALLOCATION_COLUMNS)
+
+
 def publish_projection(blocks: DataFrame, allocations: DataFrame, root: str, key: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Project base trades 11 months on, replace the shifted future tables, report both counts.
 

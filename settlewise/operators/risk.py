@@ -107,7 +107,11 @@ def product_risk_sql(base_product: str = "base_product") -> str:
 
 
 def due_date_risk_sql(settlement_date: str, as_of) -> str:
-    d = f"datediff(CAST(({settlement_date}) AS DATE), DATE'{as_date(as_of).isoformat()}')"
+    return due_days_risk_sql(f"datediff(CAST(({settlement_date}) AS DATE), DATE'{as_date(as_of).isoformat()}')")
+
+
+def due_days_risk_sql(d: str) -> str:
+    """The due-date risk of ``d`` calendar days left to settlement."""
     return (f"CASE WHEN {d} < 0 THEN {DUE_OVERDUE} WHEN {d} = 0 THEN {DUE_TODAY} WHEN {d} = 1 THEN {DUE_TOMORROW} "
             f"WHEN {d} IN (2, 3) THEN {DUE_SOON} ELSE {DUE_LATER} END")
 

@@ -83,7 +83,8 @@ def build_blocks(raw: DataFrame, key: str, master: DataFrame, seed: int, each_en
     return joined.select(*BLOCK_COLUMNS, ROW_ID)
 
 
-def _stub_entities(blocks: DataFrame, master: DataFrame, as_of, seed: int) -> DataFrame:
+def stub_entities(blocks: DataFrame, master: DataFrame, as_of, seed: int) -> DataFrame:
+    """A master entry, with drawn publication time and ids, per block LEI that the master lacks."""
     stubs = lookups.reconstruct_missing_entities(blocks, master, register_col="lei")
     key = F.coalesce(F.col("lei"), F.lit("␀NULL"))
     stubs = stubs.withColumn("gmei_publicationdatetime", _entered_time(key, as_of, seed, "stub:published"))
@@ -113,7 +114,7 @@ def backfill_entity_dates(master: DataFrame, as_of, seed: int) -> DataFrame:
 
 def complete_master(master: DataFrame, blocks: DataFrame, as_of, seed: int) -> DataFrame:
     """Add a stub per block LEI the master lacks, backfill missing dates, blank 5% of LEIs."""
-    full = master.unionByName(_stub_entities(blocks, master, as_of, seed))
+    full = master.unionByName(stub_entities(blocks, master, as_of, seed))
     full = backfill_entity_dates(full, as_of, seed)
     return defects.blank_keys(full, "lei", BLANKED_FRACTION, seed, "uid").select(*ENTITY_COLUMNS)
 

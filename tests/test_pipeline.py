@@ -195,3 +195,32 @@ def test_generated_blocks_replace_earlier_ones(spark, small_dir):
         table = stage.read_current(spark, root, "future_blocks")
         sizes.append((made, table.count(), table.filter("transaction_location = 'custom'").count()))
     assert sizes[0] == sizes[1] and sizes[0][0] == sizes[0][2]
+
+
+def test_completed_master_covers_every_block(spark, odd_dir):
+    master = pj.complete_entity_master(spark, odd_dir)
+    rows = master.collect()
+    known = {r.lei for r in rows}
+    blocks = spark.read.parquet(f"{odd_dir}/block_extract.parquet")
+    assert {r[0] for r in blocks.select("block_lei").collect()} <= known
+    assert len({r.uid for r in rows}) == len({r.backofficesystemid for r in rows}) == len(rows)
+    stubs = [r for r in rows if (r.othername or "").startswith("!min-out-of-")]
+    assert len(rows) == spark.read.parquet(f"{odd_dir}/entity_extract.parquet").count() + len(stubs)
+    assert stubs and all(9 <= r.gmei_publicationdatetime.hour < 18 and r.bank_entered_datetime is None for r in stubs)
+    assert sorted(map(repr, pj.complete_entity_master(spark, odd_dir).collect())) == sorted(map(repr, rows))
+
+
+def test_renewed_future_tables(spark, odd_dir):
+    served = spark.read.parquet(f"{odd_dir}/served_blocks.parquet").collect()
+    # A missing id equals no other, so allocations without a block id stay.
+    old = {r.block_trade_id for r in served if r.transaction_location == "custom"} - {None}
+    blocks = pj.renew_future_blocks(spark, odd_dir, days_ahead=2).collect()
+    new = {r.block_trade_id for r in blocks if r.transaction_location == "custom"}
+    booked = spark.read.parquet(f"{odd_dir}/block_extract.parquet")
+    pairs = booked.filter("trading_desk IS NOT NULL").select("trading_desk", "base_product").distinct().count()
+    assert len(new) == 3 * pairs
+    assert len(blocks) == len(new) + sum(r.transaction_location != "custom" for r in served)
+    allocations = pj.renew_future_allocations(spark, odd_dir, days_ahead=2, per_day=40).collect()
+    kept = [r for r in spark.read.parquet(f"{odd_dir}/served_allocations.parquet").collect() if r.block_trade_id not in old]
+    assert len(allocations) == len(kept) + 3 * 40
+    assert sum(r.block_trade_id in new for r in allocations) == 3 * 40
