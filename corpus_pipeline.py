@@ -9,6 +9,9 @@ from settlewise.llm import bpe, mixing, near_dedup, quality, substring_dedup
 from settlewise.llm.store import release, stored
 from settlewise.llm.text import documents
 
+# Shingles of five words keep texts apart that differ by light edits throughout.
+NEAR_DUPLICATE_WORDS = 5
+
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop bad lines, and documents that are too short, too repetitive or mostly bad lines."""
@@ -17,7 +20,7 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return near_dedup.one_of_each_group(docs)
+    return near_dedup.one_of_each_group(docs, NEAR_DUPLICATE_WORDS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -95,11 +95,11 @@ def may_match(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return out
 
 
-def summarise(docs: DataFrame) -> DataFrame:
+def summarise(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` (a digest of the shingle set) and ``signature``; both null for no words."""
     def summaries(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            sets = [shingles(t) for t in frame["text"]]
+            sets = [shingles(t, length) for t in frame["text"]]
             yield pd.DataFrame({
                 "doc_id": frame["doc_id"], "n_shingles": [len(s) for s in sets],
                 "set_id": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
@@ -133,14 +133,15 @@ def _turn(node: str) -> F.Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit("turn"), node), 11) / float(1 << 53)
 
 
-def link(members: DataFrame, texts: DataFrame) -> DataFrame | None:
+def link(members: DataFrame, texts: DataFrame, length: int) -> DataFrame | None:
     """``node`` and ``root`` of all nodes that are linked to others; None if there are none.
 
-    ``texts`` has ``node``, ``n_shingles``, ``signature`` and ``text`` of every member.
+    ``texts`` has ``node``, ``n_shingles``, ``signature`` and ``text`` of every member,
+    ``length`` is the number of words in a shingle.
     """
     members = unsettled(members, None)
-    roots = compare(members, None, 0.0, texts, None)
-    members = with_pivots(divided(unsettled(members, roots), texts))
+    roots = compare(members, None, 0.0, texts, None, length)
+    members = with_pivots(divided(unsettled(members, roots), texts, length))
     earlier, share = None, 0.0
     while True:
         members = unsettled(members, roots)
@@ -149,7 +150,7 @@ def link(members: DataFrame, texts: DataFrame) -> DataFrame | None:
             return roots
         if earlier is not None:
             share = max(share, 1 / largest) * GROWTH
-        roots = compare(members, earlier, share, texts, roots)
+        roots = compare(members, earlier, share, texts, roots, length)
         if share >= 1:
             return roots
         earlier = share
@@ -166,7 +167,7 @@ def unsettled(members: DataFrame, roots: DataFrame | None) -> DataFrame:
 
 
 def compare(members: DataFrame, earlier: float | None, share: float, texts: DataFrame,
-            roots: DataFrame | None) -> DataFrame | None:
+            roots: DataFrame | None, length: int) -> DataFrame | None:
     """``roots`` after the pivots whose turn is below ``share`` met the other groups of their buckets.
 
     First pivots have their turn at once. Those below ``earlier`` have had it; None: nobody has.
@@ -178,14 +179,14 @@ def compare(members: DataFrame, earlier: float | None, share: float, texts: Data
         "bucket", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("now").alias("both"))
     pairs = others.join(chosen, "bucket").where("root_a <> root_b and (not both or a < b)").select(
         F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = confirm(pairs, texts)
+    links = confirm(pairs, texts, length)
     if links.isEmpty():
         return roots
     # Every node keeps a link to the root it had.
     return components(links if roots is None else links.union(roots.select("node", "root")))
 
 
-def beyond(text: str, pivot: str) -> tuple[np.ndarray, list[int]]:
+def beyond(text: str, pivot: str, length: int) -> tuple[np.ndarray, list[int]]:
     """Keys that a text has and sizes that it accepts, to find what it is linked with apart from ``pivot``.
 
     Two texts that are linked, but not both linked to the pivot, have a key in common, or one
@@ -198,7 +199,7 @@ def beyond(text: str, pivot: str) -> tuple[np.ndarray, list[int]]:
     then s <= c, and m <= 9 c / 4 - n. Where x is not linked to the pivot, that makes y smaller
     than the pivot, so such a y has its size as a key and x accepts it, in steps of 0.2 %.
     """
-    own, other = shingles(text), shingles(pivot)
+    own, other = shingles(text, length), shingles(pivot, length)
     lacking = np.setdiff1d(own, other, assume_unique=True)
     n, held = len(own), len(own) - len(lacking)
     least = max(1, -(-4 * n // 5) - held)
@@ -212,11 +213,11 @@ def beyond(text: str, pivot: str) -> tuple[np.ndarray, list[int]]:
     return np.append(keys, np.array(size, np.int64)), [a for a in accepted if a not in size]
 
 
-def divided(members: DataFrame, texts: DataFrame) -> DataFrame:
+def divided(members: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """``bucket`` and ``node`` of smaller buckets that still bring together all pairs not settled by the first pivots."""
     @F.pandas_udf("keys array<long>, accepted array<long>")
     def found(text: pd.Series, pivot: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([beyond(x, p) for x, p in zip(text, pivot)], columns=["keys", "accepted"])
+        return pd.DataFrame([beyond(x, p, length) for x, p in zip(text, pivot)], columns=["keys", "accepted"])
 
     met = stored(members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
     met = stored(with_texts(met, texts).select("a", F.col("b").alias("node"), found("text_b", "text_a").alias("found")))
@@ -233,7 +234,7 @@ def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return side("b").join(sent, "b").join(side("a"), "a")
 
 
-def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def confirm(pairs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose full shingle sets are as similar as the threshold asks."""
     side = lambda at, *columns: texts.select(F.col("node").alias(at), *[F.col(c).alias(f"{c}_{at}") for c in columns])
 
@@ -247,7 +248,7 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         recent = lru_cache(64)(shingles)  # a text often comes with many partners in a row
 
         def test(x: str, y: str) -> bool:
-            x, y = recent(x), recent(y)
+            x, y = recent(x, length), recent(y, length)
             common = len(np.intersect1d(x, y, assume_unique=True))
             return 100 * common >= THRESHOLD_PERCENT * (len(x) + len(y) - common)
         return pd.Series([test(x, y) for x, y in zip(a, b)], dtype=bool)
@@ -259,20 +260,21 @@ def confirm(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return stored(with_texts(left, texts).where(similar("text_a", "text_b")).select("a", "b"))
 
 
-def group(docs: DataFrame) -> DataFrame:
+def group(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest ``doc_id`` reachable over links) of every row.
 
     Null, empty and wordless texts have no shingles and stay alone. Equal texts, and rows that
     repeat an id, are in one group. Other columns than ``doc_id`` and ``text`` are not read.
+    The more words a shingle has (``length``), the fewer edits spread over a text keep it linked.
     """
-    summaries = stored(summarise(docs))
+    summaries = stored(summarise(docs, length))
     nodes = summaries.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
     nodes = stored(nodes)
     members = with_pivots(band_members(nodes))
     active = nodes.join(members.select("node").distinct(), "node", "left_semi").drop("set_id")
     texts = stored(docs.select(F.col("doc_id").alias("node"), "text").join(active, "node").dropDuplicates(["node"]))
-    roots = link(members, texts)
+    roots = link(members, texts, length)
     groups = nodes.select("set_id", "node")
     if roots is not None:
         groups = groups.join(roots, "node", "left")
@@ -283,9 +285,9 @@ def group(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
 
-def one_of_each_group(docs: DataFrame) -> DataFrame:
+def one_of_each_group(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
     """The document with the smallest ``doc_id`` of every group, with all its columns."""
-    kept = group(docs).where("doc_id = component_id").select("doc_id").distinct()
+    kept = group(docs, length).where("doc_id = component_id").select("doc_id").distinct()
     return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
 
 

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from settlewise.llm import (bpe, fingerprints, language, mixing, near_dedup, quality, substring_dedup, token_counts,
                             toxicity, urls)
 
@@ -92,6 +93,16 @@ def test_near_duplicates_match_brute_force(docs):
     assert sorted(kept) == sorted(d for d, (_, root) in expected.items() if root == d)
 
 
+def test_corpus_keeps_texts_with_edits_throughout(spark):
+    words = prose(300).split()
+    other = [f"new{i}" if i % 37 == 20 else w for i, w in enumerate(words)]
+    # The last text differs from the first in one place only.
+    texts = [" ".join(words), " ".join(other), " ".join([*words[:150], "new", *words[151:]])]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(rows(near_dedup.one_of_each_group(df))) == [0]
+    assert sorted(rows(corpus_pipeline.drop_near_duplicates(spark, df, ""))) == [0, 1]
+
+
 def edited(text, n):
     """``text`` with ``n`` words replaced, or left out one time in four."""
     words = text.split()
