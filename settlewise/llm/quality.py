@@ -12,10 +12,12 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 # A line fails when it has more than this many symbols, or runs of "!" or "?", per word.
 MAX_MARKS_PER_WORD = 0.3
-# Links set side by side: at least this many separators between short labels.
+# Links set side by side: at least this many separators, between labels of so many words at most on average.
 MIN_SEPARATORS = 3
+MAX_LABEL_WORDS = 4
 SEPARATORS = r"[\x20\x09][|»›·•>][\x20\x09]"
-# Phrases that stand in page furniture rather than in prose.
+# Phrases that stand in page furniture rather than in prose. They fail a line of fewer than
+# ``MIN_WORDS`` words; a longer one could be a whole document that mentions the phrase.
 BOILERPLATE = (
     r"(?i)\b(?:all rights reserved|cookie policy|we use cookies|accept (?:all )?cookies|privacy policy"
     r"|terms of (?:use|service)|skip to (?:main )?content|subscribe to our newsletter|enable javascript"
@@ -33,10 +35,12 @@ def line_fails(line: Column) -> Column:
     """True for a line of noise marks, of navigation links, or of page boilerplate."""
     n_words = _count(line, WORD_PATTERN)
     marks = _count(line, SYMBOLS) + _count(line, r"[!?]{2,}")
+    # A separator counts as a word too, and n of them stand between n + 1 labels.
+    links = lambda n: (n >= MIN_SEPARATORS) & (n_words - n <= MAX_LABEL_WORDS * (n + 1))
     return (
         (marks > MAX_MARKS_PER_WORD * n_words)
-        | (_count(line, SEPARATORS) >= MIN_SEPARATORS)
-        | line.rlike(BOILERPLATE)
+        | let(_count(line, SEPARATORS), links)
+        | (line.rlike(BOILERPLATE) & (n_words < MIN_WORDS))
     )
 
 

@@ -65,6 +65,14 @@ def test_quality_drops_lines_then_documents(spark):
     assert got[1]["text"] == good + "\n" + more and got[1]["n_chars"] == len(good + more) + 1
 
 
+def test_quality_keeps_long_lines_with_a_phrase_or_separators(spark):
+    kept = [prose(200) + " click here " + prose(200), " | ".join(prose(100) for _ in range(4)), prose(30) + " privacy policy " + prose(30)]
+    menu = "Home | About us | Our latest news | Terms and conditions"
+    texts = [*kept, *[t + "\n" + line for t, line in zip(kept, ["Click here to go on.", menu, "See our privacy policy."])]]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {d: r["text"] for d, r in rows(quality.clean_documents(df)).items()} == dict(enumerate(kept + kept))
+
+
 def near_groups(texts):
     """Set size and smallest linked id of every text, from all pairs."""
     def shingles(text):
