@@ -268,7 +268,7 @@ def group(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
     The more words a shingle has (``length``), the fewer edits spread over a text keep it linked.
     """
     summaries = stored(summarise(docs, length))
-    nodes = summaries.where("n_shingles > 0").groupBy("set_id").agg(
+    nodes = summaries.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
     nodes = stored(nodes)
     members = with_pivots(band_members(nodes))
@@ -285,10 +285,28 @@ def group(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each repeated ``doc_id``: that with the greatest text, then the greatest other columns.
+
+    A null text is less than any other. Rows with a null ``doc_id`` all stay.
+    """
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return docs
+    order = F.struct("text", *[c for c in docs.columns if c not in ("doc_id", "text")])
+    chosen = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(order).alias("row"))
+    return stored(docs.join(repeated, "doc_id", "left_anti").unionByName(chosen.select("doc_id", "row.*")))
+
+
 def one_of_each_group(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
-    """The document with the smallest ``doc_id`` of every group, with all its columns."""
-    kept = group(docs, length).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The document with the smallest ``doc_id`` of every group, with all its columns.
+
+    Rows with a null ``doc_id`` are documents of their own and all stay. Of rows that share an
+    id, ``one_row_per_id`` chooses one before texts are compared.
+    """
+    docs = one_row_per_id(docs)
+    others = group(docs, length).where("doc_id <> component_id").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti")
 
 
 def near_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:

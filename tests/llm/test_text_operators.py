@@ -111,6 +111,15 @@ def test_corpus_keeps_texts_with_edits_throughout(spark):
     assert sorted(rows(corpus_pipeline.drop_near_duplicates(spark, df, ""))) == [0, 1]
 
 
+def test_missing_and_repeated_ids(spark):
+    low, high = sorted([prose(100), prose(100)])
+    given = [(None, prose(80), "a"), (None, prose(80), "b"), (None, high, "c"), (1, high, "d"), (1, low, "e"), (1, None, "f"),
+             (2, low, "g"), (3, high + " more", "h")]
+    df = spark.createDataFrame(given, "doc_id long, text string, source string").repartition(4)
+    kept = near_dedup.one_of_each_group(df).select("doc_id", "text", "source").collect()
+    assert sorted(map(tuple, kept), key=lambda r: r[2]) == [given[i] for i in (0, 1, 2, 3, 6)]
+
+
 def edited(text, n):
     """``text`` with ``n`` words replaced, or left out one time in four."""
     words = text.split()
