@@ -25,6 +25,9 @@ from settlewise.llm.text import documents
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Results kept in each of a worker's three caches, about 200 bytes apiece.
+REMEMBERED = 1 << 17
+
 
 @functools.cache
 def byte_letters() -> list[str]:
@@ -41,7 +44,7 @@ class ByteBpe:
         spec = json.loads(Path(path).read_text(encoding="utf-8"))
         self.ids: dict[str, int] = spec["model"]["vocab"]
         ranks = {tuple(m.split(" ") if isinstance(m, str) else m): i for i, m in enumerate(spec["model"]["merges"])}
-        self.fits = pair_test(lambda a, b: ranks.get((a, b)))
+        self.fits = pair_test(lambda a, b: ranks.get((a, b)), REMEMBERED)
         self.matches = ahocorasick.Automaton()
         for token in self.ids:
             self.matches.add_word(token, token)
@@ -51,8 +54,8 @@ class ByteBpe:
         self.added_pattern = regex.compile(f"({marks})") if marks else None
         self.pieces = regex.compile(SPLIT)
         self.letters = str.maketrans({chr(b): x for b, x in enumerate(byte_letters())})
-        self.words = Cache(self.encode_word)
-        self.spaced = Cache(self.encode_spaced)
+        self.words = Cache(self.encode_word, REMEMBERED)
+        self.spaced = Cache(self.encode_spaced, REMEMBERED)
         self.bytes = {i: bytes(map(byte_letters().index, t)) for t, i in self.ids.items()}
         self.bytes |= {i: t.encode() for t, i in self.added.items()}
 
@@ -139,10 +142,21 @@ def decode(encoded: DataFrame, path: str, ids: str = "ids", to: str = "decoded")
     return encoded.withColumn(to, decoded(F.col(ids)))
 
 
+def round_trip(docs: DataFrame, path: str, to: str = "encoded") -> DataFrame:
+    """Add column ``to`` with the packed ``ids`` of the whole text and the ``text`` decoded from them, both made in one pass."""
+    @F.pandas_udf("ids binary, text string")
+    def coded(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        bpe = tokenizer(path)
+        for batch in texts:
+            ids = batch.map(bpe.encode)
+            yield pd.DataFrame({"ids": ids, "text": ids.map(bpe.decode)})
+
+    return docs.withColumn(to, coded(F.coalesce(F.col("text"), F.lit(""))))
+
+
 def encoding_report(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Token count of every document, and digests of its ids and of the text decoded from them."""
     path = path or tokenizer_file("byte_bpe_50k.json")
-    ids = encode(documents(spark, tables_dir).select("doc_id", "text"), path).select("doc_id", "ids")
-    return decode(ids, path).select(
-        "doc_id", F.expr("octet_length(ids) div 4").cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    return round_trip(documents(spark, tables_dir).select("doc_id", "text"), path).select(
+        "doc_id", F.expr("octet_length(encoded.ids) div 4").cast("long").alias("n_tokens"),
+        F.sha2("encoded.ids", 256).alias("ids_sha256"), F.sha2(F.col("encoded.text").cast("binary"), 256).alias("decoded_sha256"))

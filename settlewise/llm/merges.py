@@ -44,9 +44,9 @@ def merged(symbols: list[str], rank: Callable[[str, str], float | None]) -> list
     return symbols
 
 
-def pair_test(rank: Callable[[str, str], float | None]) -> Cache:
+def pair_test(rank: Callable[[str, str], float | None], size: int = CACHE_SIZE) -> Cache:
     """A cache that says of (left, right) whether the encoding of their text is these two tokens.
 
     With an empty ``left`` it says whether ``right`` is its own encoding.
     """
-    return Cache(lambda pair: merged([*pair[0], *pair[1]], rank) == [t for t in pair if t])
+    return Cache(lambda pair: merged([*pair[0], *pair[1]], rank) == [t for t in pair if t], size)

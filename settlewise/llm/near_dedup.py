@@ -1,60 +1,40 @@
 """Near-duplicate documents: MinHash bands propose pairs, sequential Bayesian tests prune them.
 
-Documents with the same set of shingles are one node. Nodes that share a band of their MinHash
-signature share a bucket. Inside a bucket not all pairs are tried. First every member meets one
-pivot. Two texts that are linked, but not both to the pivot, share a shingle that the pivot lacks
-(or are a little shorter than it). So a bucket that still holds several groups is divided into
-smaller ones by such shingles, and those are compared through more and more pivots. In the end
-each pair of a bucket is linked, ruled out, tested, or joined through others, so no group is
-missed and many different edits of one text cost little.
-
-A pair's signatures are compared piece by piece. It is dropped once the posterior probability
-that its similarity reaches the threshold falls under ``MISS``. Survivors are confirmed on their
-full shingle sets.
+Documents with the same set of shingles are one set. Sets that share a band of their MinHash
+signature, directly or through others, form a cluster, which is compared in blocks of bounded size.
+In a block, each set in turn meets those it is not connected with yet. Their signatures are compared
+piece by piece. A pair is dropped once the posterior probability that its similarity reaches the
+threshold falls under ``MISS``. Survivors are confirmed on their full shingle sets.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-import xxhash
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlewise.llm.components import components
+from settlewise.llm.blocks import clusters, groups, link
 from settlewise.llm.store import stored
-from settlewise.llm.text import documents, window_hashes, word_hashes
+from settlewise.llm.text import digest, documents, shingle_set
 
 SHINGLE_WORDS = 4
 THRESHOLD_PERCENT = 80
-# Bands of eight values seldom bring texts together that only share passages; 50 of them miss
-# one pair in 10,000 at the threshold itself and one in eight million at a similarity of 0.85.
-BANDS, ROWS = 50, 8
+# Bands of eight values seldom bring texts together that only share passages; 80 of them miss
+# four pairs in ten million at the threshold itself.
+BANDS, ROWS = 80, 8
 # Signature values compared before each look at the posterior, and the probability below which a pair is dropped.
 BATCH = 40
 MISS = 1e-6
-# How many times more nodes become pivots in each further round.
-GROWTH = 8
-# Up to this many pairs (16 bytes each) are sent to the texts instead of the texts to them.
-SENT_PAIRS = 100_000
 
 _seeds = np.random.default_rng(20).integers(1, 1 << 32, (2, BANDS * ROWS, 1), dtype=np.uint32)
 MASKS, FACTORS = _seeds[0], _seeds[1] | np.uint32(1)
 
 
-def shingles(text: str | None, length: int = SHINGLE_WORDS) -> np.ndarray:
-    """Distinct hashes of a text's word shingles, A-Z lower-cased; a shorter text is one shingle."""
-    codes = word_hashes((text or "").translate(LOWER))
-    return np.unique(window_hashes(codes, min(length, len(codes)))) if len(codes) else codes
-
-
-LOWER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
-
-
 def signature(hashes: np.ndarray) -> np.ndarray:
     """For each of the hash functions, one byte that tells its least value over the set.
 
@@ -97,192 +77,80 @@ def may_match(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def summarise(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``set_id`` (a digest of the shingle set) and ``signature``; both null for no words."""
-    def summaries(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            sets = [shingles(t, length) for t in frame["text"]]
-            yield pd.DataFrame({
-                "doc_id": frame["doc_id"], "n_shingles": [len(s) for s in sets],
-                "set_id": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets],
-                "signature": [signature(s).tobytes() if len(s) else None for s in sets]})
-
-    return docs.select("doc_id", "text").mapInPandas(
+    def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes, ids, signatures = [], [], []
+            for text in batch.column("text"):
+                found = shingle_set(text.as_py(), length)
+                sizes.append(len(found))
+                ids.append(digest(found))
+                signatures.append(signature(found).tobytes() if len(found) else None)
+            columns = [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(signatures, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "signature"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         summaries, "doc_id long, n_shingles long, set_id binary, signature binary")
 
 
-def band_members(nodes: DataFrame) -> DataFrame:
-    """``bucket`` and ``node``: one bucket for each band of the signature."""
+def band_keys(sets: DataFrame) -> DataFrame:
+    """``key`` and ``node``: one key for each band of a set's signature."""
     keys = F.array(*[F.xxhash64(F.lit(i), F.substring("signature", 1 + ROWS * i, ROWS)) for i in range(BANDS)])
-    return nodes.select(F.explode(keys).alias("bucket"), "node")
-
-
-def with_pivots(members: DataFrame) -> DataFrame:
-    """``members`` with the node's ``turn`` and the bucket's ``size`` and ``first`` pivot, for buckets of two or more.
-
-    The first pivot is the node that meets most others over all its buckets: the text that a
-    group of edited copies comes from is closer to each copy than the copies are to each other.
-    """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(members.withColumn("turn", _turn("node")).join(sizes, "bucket"))
-    meets = members.groupBy("node").agg(F.sum("size").alias("met"))
-    first = members.join(meets, "node").groupBy("bucket").agg(F.max(F.struct("met", "node"))["node"].alias("first"))
-    return stored(members.join(first, "bucket"))
-
-
-def _turn(node: str) -> F.Column:
-    """A number from 0 to 1 that decides when a node is a pivot: at once in all its buckets, so pairs seldom meet again."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit("turn"), node), 11) / float(1 << 53)
-
-
-def link(members: DataFrame, texts: DataFrame, length: int) -> DataFrame | None:
-    """``node`` and ``root`` of all nodes that are linked to others; None if there are none.
-
-    ``texts`` has ``node``, ``n_shingles``, ``signature`` and ``text`` of every member,
-    ``length`` is the number of words in a shingle.
-    """
-    members = unsettled(members, None)
-    roots = compare(members, None, 0.0, texts, None, length)
-    members = with_pivots(divided(unsettled(members, roots), texts, length))
-    earlier, share = None, 0.0
-    while True:
-        members = unsettled(members, roots)
-        largest = members.agg(F.max("size")).first()[0]
-        if largest is None:
-            return roots
-        if earlier is not None:
-            share = max(share, 1 / largest) * GROWTH
-        roots = compare(members, earlier, share, texts, roots, length)
-        if share >= 1:
-            return roots
-        earlier = share
-
-
-def unsettled(members: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """The members, with their ``root``, of buckets that hold more than one group."""
-    members = members.select("bucket", "node", "size", "first", "turn")
-    if roots is None:
-        return stored(members.withColumn("root", F.col("node")))
-    members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    groups = members.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    return stored(members.join(groups.select("bucket"), "bucket"))
-
-
-def compare(members: DataFrame, earlier: float | None, share: float, texts: DataFrame,
-            roots: DataFrame | None, length: int) -> DataFrame | None:
-    """``roots`` after the pivots whose turn is below ``share`` met the other groups of their buckets.
-
-    First pivots have their turn at once. Those below ``earlier`` have had it; None: nobody has.
-    """
-    had = lambda part: F.lit(False) if part is None else (F.col("node") == F.col("first")) | (F.col("turn") < part)
-    before = members.withColumn("done", had(earlier)).withColumn("now", had(share) & ~F.col("done"))
-    chosen = before.where("now").select("bucket", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    others = before.where("not done").select(
-        "bucket", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("now").alias("both"))
-    pairs = others.join(chosen, "bucket").where("root_a <> root_b and (not both or a < b)").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    links = confirm(pairs, texts, length)
-    if links.isEmpty():
-        return roots
-    # Every node keeps a link to the root it had.
-    return components(links if roots is None else links.union(roots.select("node", "root")))
-
-
-def beyond(text: str, pivot: str, length: int) -> tuple[np.ndarray, list[int]]:
-    """Keys that a text has and sizes that it accepts, to find what it is linked with apart from ``pivot``.
-
-    Two texts that are linked, but not both linked to the pivot, have a key in common, or one
-    has a size as key that the other accepts.
-
-    Let x and y have n and m shingles and share s, and the pivot hold c of those of x.
-    A link needs 9 s >= 4 (n + m), so s is at least 0.8 n, and at least 0.8 n - c of the shared
-    shingles are ones the pivot lacks. Both texts list theirs in one order, so each may leave
-    out all but one of as many from the end of its list. If the pivot holds all that they share,
-    then s <= c, and m <= 9 c / 4 - n. Where x is not linked to the pivot, that makes y smaller
-    than the pivot, so such a y has its size as a key and x accepts it, in steps of 0.2 %.
-    """
-    own, other = shingles(text, length), shingles(pivot, length)
-    lacking = np.setdiff1d(own, other, assume_unique=True)
-    n, held = len(own), len(own) - len(lacking)
-    least = max(1, -(-4 * n // 5) - held)
-    step = lambda size: int(math.log(size) * 500)
-    keys = lacking[:max(0, len(lacking) - least + 1)].view(np.int64)
-    if 5 * held < 4 * n:
-        return keys, []
-    size = [step(n)] if n < len(other) else []
-    unlinked = 9 * held < 4 * (n + len(other))
-    accepted = range(step(-(-4 * n // 5)), step(max(1, 9 * held // 4 - n)) + 1) if unlinked else []
-    return np.append(keys, np.array(size, np.int64)), [a for a in accepted if a not in size]
-
-
-def divided(members: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """``bucket`` and ``node`` of smaller buckets that still bring together all pairs not settled by the first pivots."""
-    @F.pandas_udf("keys array<long>, accepted array<long>")
-    def found(text: pd.Series, pivot: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([beyond(x, p, length) for x, p in zip(text, pivot)], columns=["keys", "accepted"])
-
-    met = stored(members.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
-    met = stored(with_texts(met, texts).select("a", F.col("b").alias("node"), found("text_b", "text_a").alias("found")))
-    buckets = lambda keys: met.select("a", "node", F.explode(f"found.{keys}").alias("key")).select(
-        F.xxhash64("a", "key").alias("bucket"), "node")
-    having = buckets("keys")
-    return having.union(buckets("accepted").join(having.select("bucket"), "bucket", "left_semi"))
-
-
-def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Stored ``pairs`` (``a``, ``b``) with ``text_a`` and ``text_b``."""
-    side = lambda at: texts.select(F.col("node").alias(at), F.col("text").alias(f"text_{at}"))
-    sent = F.broadcast(pairs) if pairs.count() <= SENT_PAIRS else pairs
-    return side("b").join(sent, "b").join(side("a"), "a")
-
-
-def confirm(pairs: DataFrame, texts: DataFrame, length: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are as similar as the threshold asks."""
-    side = lambda at, *columns: texts.select(F.col("node").alias(at), *[F.col(c).alias(f"{c}_{at}") for c in columns])
-
-    @F.pandas_udf("boolean")
-    def promising(a: pd.Series, b: pd.Series) -> pd.Series:
-        values = lambda s: np.frombuffer(b"".join(s), np.uint8).reshape(len(s), -1)
-        return pd.Series(may_match(values(a), values(b)) if len(a) else np.zeros(0, bool))
-
-    @F.pandas_udf("boolean")
-    def similar(a: pd.Series, b: pd.Series) -> pd.Series:
-        recent = lru_cache(64)(shingles)  # a text often comes with many partners in a row
-
-        def test(x: str, y: str) -> bool:
-            x, y = recent(x, length), recent(y, length)
-            common = len(np.intersect1d(x, y, assume_unique=True))
-            return 100 * common >= THRESHOLD_PERCENT * (len(x) + len(y) - common)
-        return pd.Series([test(x, y) for x, y in zip(a, b)], dtype=bool)
-
-    signed = pairs.join(side("a", "n_shingles", "signature"), "a").join(side("b", "n_shingles", "signature"), "b")
-    sizes = (F.least("n_shingles_a", "n_shingles_b"), F.greatest("n_shingles_a", "n_shingles_b"))
-    left = stored(signed.where(100 * sizes[0] >= THRESHOLD_PERCENT * sizes[1]).where(
-        promising("signature_a", "signature_b")).select("a", "b"))
-    return stored(with_texts(left, texts).where(similar("text_a", "text_b")).select("a", "b"))
+    return sets.select(F.explode(keys).alias("key"), "node")
+
+
+class Overlaps:
+    """Exact overlaps of one set at a time with many others."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.array([len(s) for s in sets], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        values, self.codes = np.unique(np.concatenate(sets), return_inverse=True)
+        self.marked = np.zeros(len(values), bool)
+
+    def similar(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Which of ``others`` are as similar to ``one`` as the threshold asks."""
+        own = self.codes[self.starts[one]:self.starts[one] + self.sizes[one]]
+        self.marked[own] = True
+        common = np.array([np.count_nonzero(self.marked[self.codes[s:s + n]]) for s, n in zip(self.starts[others], self.sizes[others])], np.int64)
+        self.marked[own] = False
+        return 100 * common >= THRESHOLD_PERCENT * (self.sizes[one] + self.sizes[others] - common)
+
+
+def join_texts(rows: pd.DataFrame, length: int) -> Iterator[tuple[int, int]]:
+    """Links that connect the similar rows of one block; pairs already connected are not compared."""
+    sets = [shingle_set(t, length) for t in rows["text"]]
+    places = np.flatnonzero([digest(s) == i and not d for s, i, d in zip(sets, rows["set_id"], rows["set_id"].duplicated())])
+    if not len(places):
+        return
+    overlaps = Overlaps([sets[i] for i in places])
+    signatures = np.frombuffer(b"".join(rows["signature"][places]), np.uint8).reshape(len(places), -1)
+    asking, sizes, group = rows["asking"].to_numpy(bool)[places], overlaps.sizes, np.arange(len(places))
+    for one in np.argsort(-rows["shared"].to_numpy()[places], kind="stable"):
+        others = np.flatnonzero((group != group[one]) & (asking | asking[one]) & (
+            100 * np.minimum(sizes, sizes[one]) >= THRESHOLD_PERCENT * np.maximum(sizes, sizes[one])))
+        others = others[may_match(np.broadcast_to(signatures[one], (len(others), signatures.shape[1])), signatures[others])]
+        for other in others[overlaps.similar(one, others)]:
+            if group[other] != group[one]:
+                yield places[one], places[other]
+                group[group == group[other]] = group[one]
 
 
 def group(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest ``doc_id`` reachable over links) of every row.
 
     Null, empty and wordless texts have no shingles and stay alone. Equal texts, and rows that
-    repeat an id, are in one group. Other columns than ``doc_id`` and ``text`` are not read.
-    The more words a shingle has (``length``), the fewer edits spread over a text keep it linked.
+    repeat an id, are in one group. Rows without an id get no group. Other columns than ``doc_id``
+    and ``text`` are not read. The more words a shingle has (``length``), the fewer edits spread
+    over a text keep it linked.
     """
     summaries = stored(summarise(docs, length))
-    nodes = summaries.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
-        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
-    nodes = stored(nodes)
-    members = with_pivots(band_members(nodes))
-    active = nodes.join(members.select("node").distinct(), "node", "left_semi").drop("set_id")
-    texts = stored(docs.select(F.col("doc_id").alias("node"), "text").join(active, "node").dropDuplicates(["node"]))
-    roots = link(members, texts, length)
-    groups = nodes.select("set_id", "node")
-    if roots is not None:
-        groups = groups.join(roots, "node", "left")
-    else:
-        groups = groups.withColumn("root", F.col("node"))
-    groups = groups.select("set_id", F.coalesce("root", "node").alias("root"))
-    return summaries.join(groups, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))
+    sets = summaries.where("n_shingles > 0 and doc_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature"))
+    sets = stored(sets.withColumn("node", F.xxhash64("set_id")))
+    near = stored(clusters(band_keys(sets)))
+    same = groups(sets, link(docs, sets.join(near, "node"), lambda rows: join_texts(rows, length)))
+    own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
+    return summaries.drop("signature").join(same, "set_id", "left").select("doc_id", "n_shingles", own.alias("component_id"))
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:

@@ -53,3 +53,15 @@ def window_hashes(codes: np.ndarray, length: int) -> np.ndarray:
         out += codes[i:i + n]
         out ^= out >> np.uint64(29)
     return out
+
+
+def shingle_set(text: str | None, length: int) -> np.ndarray:
+    """Sorted distinct hashes of a text's word shingles, A-Z lower-cased; a shorter text is one shingle."""
+    words = (text or "").encode("utf-8", "replace").lower().split()
+    codes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    return np.unique(window_hashes(codes, min(length, len(codes)))) if words else codes
+
+
+def digest(shingles: np.ndarray) -> bytes | None:
+    """The id of a shingle set; None for an empty one."""
+    return xxhash.xxh3_128_digest(shingles.tobytes()) if len(shingles) else None

@@ -76,7 +76,7 @@ def test_quality_keeps_long_lines_with_a_phrase_or_separators(spark):
 def near_groups(texts):
     """Set size and smallest linked id of every text, from all pairs."""
     def shingles(text):
-        w = split((text or "").translate(near_dedup.LOWER))
+        w = split((text or "").translate(str.maketrans({c: c + 32 for c in range(65, 91)})))
         return {tuple(w[i:i + 4]) for i in range(max(1, len(w) - 3))} if w else set()
 
     sets = {d: shingles(t) for d, t in texts.items()}
