@@ -26,7 +26,7 @@ from settlewise.llm.text import documents
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 # Results kept in each of a worker's three caches, about 200 bytes apiece.
-REMEMBERED = 1 << 17
+REMEMBERED = 1 << 18
 
 
 @functools.cache

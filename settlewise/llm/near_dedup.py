@@ -63,16 +63,17 @@ def least_matches(threshold: float = THRESHOLD_PERCENT / 100, miss: float = MISS
     return out
 
 
-def may_match(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Which rows of two signature arrays survive the sequential test."""
-    open_ = np.arange(len(a))
-    matches = np.zeros(len(a), np.int64)
-    for n, least in least_matches().items():
-        matches[open_] += (a[open_, n - BATCH:n] == b[open_, n - BATCH:n]).sum(axis=1)
-        open_ = open_[matches[open_] >= least]
-    out = np.zeros(len(a), bool)
-    out[open_] = True
-    return out
+LEAST_MATCHES = least_matches()
+
+
+def may_match(one: int, others: np.ndarray, batches: list[np.ndarray]) -> np.ndarray:
+    """Those of ``others`` that survive the sequential test against ``one``; ``batches`` are the signatures' pieces."""
+    matches = np.zeros(len(others), np.int64)
+    for batch, least in zip(batches, LEAST_MATCHES.values()):
+        matches += np.count_nonzero(batch[others] == batch[one], axis=1)
+        keep = matches >= least
+        others, matches = others[keep], matches[keep]
+    return others
 
 
 def summarise(docs: DataFrame, length: int = SHINGLE_WORDS) -> DataFrame:
@@ -123,12 +124,13 @@ def join_texts(rows: pd.DataFrame, length: int) -> Iterator[tuple[int, int]]:
     if not len(places):
         return
     overlaps = Overlaps([sets[i] for i in places])
-    signatures = np.frombuffer(b"".join(rows["signature"][places]), np.uint8).reshape(len(places), -1)
+    signatures = np.frombuffer(b"".join(rows["signature"][places]), np.uint8).reshape(len(places), -1, BATCH)
+    batches = [np.ascontiguousarray(signatures[:, i]) for i in range(signatures.shape[1])]
     asking, sizes, group = rows["asking"].to_numpy(bool)[places], overlaps.sizes, np.arange(len(places))
     for one in np.argsort(-rows["shared"].to_numpy()[places], kind="stable"):
         others = np.flatnonzero((group != group[one]) & (asking | asking[one]) & (
             100 * np.minimum(sizes, sizes[one]) >= THRESHOLD_PERCENT * np.maximum(sizes, sizes[one])))
-        others = others[may_match(np.broadcast_to(signatures[one], (len(others), signatures.shape[1])), signatures[others])]
+        others = may_match(one, others, batches)
         for other in others[overlaps.similar(one, others)]:
             if group[other] != group[one]:
                 yield places[one], places[other]
