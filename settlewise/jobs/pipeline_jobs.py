@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from settlewise import DEFAULT_AS_OF, DEFAULT_SEED
 from settlewise.functions.ids import SYSTEM_ID_PREFIXES
-from settlewise.functions.parsing import try_iso_timestamp
 from settlewise.operators import columns, lookups, risk
 from settlewise.operators.skew import salted_join
 from settlewise.plans import base_build, future
@@ -33,8 +32,6 @@ from settlewise.sources.tables import ROW_KEY, read_extract, read_table
 log = logging.getLogger("settlewise")
 
 GENERATION_START = "2017-03-08"
-# Ids of generated blocks; booked blocks have other ids.
-GENERATED_ID = "^[0-9A-F]{32}$"
 
 
 def pipeline_root(spark: SparkSession, tables_dir: str) -> str:
@@ -144,46 +141,59 @@ def base_allocation_build(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS
     return _base(spark, tables_dir, as_of, seed)[3]
 
 
-def _register_pool(spark, tables_dir) -> DataFrame:
-    e = read_extract(spark, tables_dir, "entity_extract", keyed=True)
-    return e.filter(F.col("ns1_lei").isNotNull()).select(
-        ROW_KEY, F.col("ns1_lei").alias("lei"), F.col("ns1_legalname").alias("legalname"),
-        try_iso_timestamp(F.col("publicationdatetime")).alias("entered"),
-    )
+def _counterparties(master: DataFrame) -> DataFrame:
+    """Master entries with an LEI, as candidates for generated trades."""
+    return master.filter(F.col("lei").isNotNull()).select(
+        "uid", "lei", "legalname", F.col("bank_entered_datetime").alias("entered"))
 
 
-def _renew(new: DataFrame, root: str, name: str, generated) -> None:
-    """Append ``new`` to future table ``name`` in place of the rows an earlier generation left there."""
-    if stage.current_run(new.sparkSession, root, name):
-        kept = stage.read_current(new.sparkSession, root, name).filter(~F.coalesce(generated, F.lit(False)))
-        new = kept.unionByName(new)
-    stage.replace_table(new, root, name)
+def _repaired_master(spark, tables_dir, root, as_of, seed) -> DataFrame:
+    """The entity master that ``repair_entities`` leaves. It needs only LEIs and names of the booked blocks, so these stay untyped."""
+    master, blocks = _master(spark, tables_dir, root, as_of, seed), read_extract(spark, tables_dir, "block_extract")
+    return _publish(base_build.complete_master(master, blocks, as_of, seed), root, "entity_master_repaired", ENTITY_COLUMNS)
+
+
+def _kept(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The current future table ``name``, or None before the first run."""
+    return stage.read_current(spark, root, name) if stage.current_run(spark, root, name) else None
+
+
+def _append_blocks(new: DataFrame, root: str) -> None:
+    """Append generated blocks to the future blocks, in place of those that an earlier generation left."""
+    kept = _kept(new.sparkSession, root, "future_blocks")
+    stage.replace_table(new if kept is None else kept.filter(~_is_generated()).unionByName(new), root, "future_blocks")
+
+
+def _append_allocations(new: DataFrame, earlier: DataFrame | None, root: str) -> None:
+    """Append generated allocations to the future ones, in place of those of the blocks that an ``earlier`` generation drew."""
+    kept = _kept(new.sparkSession, root, "future_allocations")
+    if kept is not None and earlier is not None:
+        kept = salted_join(kept, earlier.select("block_trade_id").distinct(), "block_trade_id", "left_anti")
+    stage.replace_table(new if kept is None else kept.unionByName(new), root, "future_allocations")
 
 
 def generate_blocks(spark: SparkSession, tables_dir: str, start=GENERATION_START, days_ahead: int = future.DAYS_AHEAD,
-                    seed: int = DEFAULT_SEED) -> DataFrame:
+                    seed: int = DEFAULT_SEED, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Future blocks for each day, desk and traded product, drawn from the booked domains.
 
-    Counterparties come from daily pools of the register (publication as entered time).
+    Counterparties come from daily pools of the repaired entity master, stubs included.
     Written as the ``generated_blocks`` stage table and appended to ``future_blocks``.
     """
     root = pipeline_root(spark, tables_dir)
-    out = _generated_run(spark, tables_dir, root, start, days_ahead, seed).select(*BLOCK_COLUMNS)
-    _renew(out, root, "future_blocks", F.col("transaction_location") == "custom")
+    out = _generated_run(spark, tables_dir, root, start, days_ahead, seed, as_of)[0].select(*BLOCK_COLUMNS)
+    _append_blocks(out, root)
     return out
 
 
 def generate_allocations(spark: SparkSession, tables_dir: str, start=GENERATION_START, days_ahead: int = future.DAYS_AHEAD,
-                         per_day: int = future.PER_DAY, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Future allocations: per day, blocks generated so far paired with registered counterparties."""
+                         per_day: int = future.PER_DAY, seed: int = DEFAULT_SEED, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Future allocations: per day, blocks generated so far paired with entries of the repaired master."""
     root = pipeline_root(spark, tables_dir)
-    gen = _generated_run(spark, tables_dir, root, start, days_ahead, seed)
-    cps = _register_pool(spark, tables_dir).filter(F.col("lei") != "")
-    allocs = future.generate_allocations(spark, gen, cps, ROW_KEY, seed, days_ahead, per_day)
-    out = _publish(allocs, root, "generated_allocations", FUTURE_ALLOCATION_COLUMNS)
-    _renew(out, root, "future_allocations", F.col("block_trade_id").rlike(GENERATED_ID))
-    if log.isEnabledFor(logging.INFO):
-        log.info("generated blocks=%d allocations=%d", gen.count(), out.count())
+    earlier = _kept(spark, root, "generated_allocations")
+    gen, out = _generated_allocations(spark, tables_dir, root, start, days_ahead, per_day, seed, as_of)
+    _append_allocations(out, earlier, root)
+    counts = gen.agg(F.count("*").alias("blocks")).crossJoin(out.agg(F.count("*").alias("allocations")))
+    stage.replace_table(counts, root, "generated_counts")
     return out
 
 
@@ -191,33 +201,37 @@ def _is_generated():
     return F.coalesce(F.col("transaction_location") == "custom", F.lit(False))
 
 
-def _generated_run(spark, tables_dir, root, start, days_ahead, seed) -> DataFrame:
-    gen = future.generate_blocks(read_extract(spark, tables_dir, "block_extract"), _register_pool(spark, tables_dir),
-                                 ROW_KEY, start, seed, days_ahead)
-    return _publish(gen, root, "generated_blocks", BLOCK_COLUMNS + ["day_index", "pair_index", "pairs"])
+def _generated_run(spark, tables_dir, root, start, days_ahead, seed, as_of) -> tuple[DataFrame, DataFrame]:
+    """Generated blocks, and the counterparties that they and their allocations are drawn from."""
+    pool = _counterparties(_repaired_master(spark, tables_dir, root, as_of, seed))
+    gen = future.generate_blocks(read_extract(spark, tables_dir, "block_extract"), pool, "uid", start, seed, days_ahead)
+    return _publish(gen, root, "generated_blocks", BLOCK_COLUMNS + ["day_index", "pair_index", "pairs"]), pool
+
+
+def _generated_allocations(spark, tables_dir, root, start, days_ahead, per_day, seed, as_of) -> tuple[DataFrame, DataFrame]:
+    gen, pool = _generated_run(spark, tables_dir, root, start, days_ahead, seed, as_of)
+    allocs = future.generate_allocations(spark, gen, pool.filter(F.col("lei") != ""), "uid", seed, days_ahead, per_day)
+    return gen, _publish(allocs, root, "generated_allocations", FUTURE_ALLOCATION_COLUMNS)
 
 
 def renew_future_blocks(spark: SparkSession, tables_dir: str, start=GENERATION_START, days_ahead: int = future.DAYS_AHEAD,
-                        seed: int = DEFAULT_SEED) -> DataFrame:
+                        seed: int = DEFAULT_SEED, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The served blocks with those of an earlier generation replaced by a new one."""
     root = pipeline_root(spark, tables_dir)
-    gen = _generated_run(spark, tables_dir, root, start, days_ahead, seed).select(*BLOCK_COLUMNS)
+    gen = _generated_run(spark, tables_dir, root, start, days_ahead, seed, as_of)[0].select(*BLOCK_COLUMNS)
     log.info("generated blocks=%d", gen.count())
     kept = read_table(spark, tables_dir, "served_blocks").filter(~_is_generated()).select(*BLOCK_COLUMNS)
     return _publish(kept.unionByName(gen), root, "future_blocks", BLOCK_COLUMNS)
 
 
 def renew_future_allocations(spark: SparkSession, tables_dir: str, start=GENERATION_START, days_ahead: int = future.DAYS_AHEAD,
-                             per_day: int = future.PER_DAY, seed: int = DEFAULT_SEED) -> DataFrame:
+                             per_day: int = future.PER_DAY, seed: int = DEFAULT_SEED, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The served allocations with those of earlier generated blocks replaced by a new generation.
 
     With the same arguments, the new ones name the blocks that ``renew_future_blocks`` generates.
     """
     root = pipeline_root(spark, tables_dir)
-    gen = _generated_run(spark, tables_dir, root, start, days_ahead, seed)
-    pool = _register_pool(spark, tables_dir).filter(F.col("lei") != "")
-    new = _publish(future.generate_allocations(spark, gen, pool, ROW_KEY, seed, days_ahead, per_day),
-                   root, "generated_allocations", FUTURE_ALLOCATION_COLUMNS)
+    new = _generated_allocations(spark, tables_dir, root, start, days_ahead, per_day, seed, as_of)[1]
     log.info("generated allocations=%d", new.count())
     earlier = read_table(spark, tables_dir, "served_blocks").filter(_is_generated()).select("block_trade_id").distinct()
     kept = salted_join(read_table(spark, tables_dir, "served_allocations"), earlier, "block_trade_id", "left_anti")
@@ -241,12 +255,11 @@ def _future(spark, tables_dir, as_of, seed, start, days_ahead, per_day):
     root, master, blocks, allocs = _base(spark, tables_dir, as_of, seed)
     fa = publish_projection(blocks, allocs, root, base_build.ROW_ID, seed)
     fb = stage.read_current(spark, root, "future_blocks_shifted")
-    pool = master.filter(F.col("lei").isNotNull()).select(
-        "uid", "lei", "legalname", F.col("bank_entered_datetime").alias("entered")
-    )
+    pool = _counterparties(master)
     gen = _publish(future.generate_blocks(blocks, pool, "uid", start, seed, days_ahead), root, "generated_blocks",
                    BLOCK_COLUMNS + ["day_index", "pair_index", "pairs"])
     gen_allocs = future.generate_allocations(spark, gen, pool.filter(F.col("lei") != ""), "uid", seed, days_ahead, per_day)
+    gen_allocs = _publish(gen_allocs, root, "generated_allocations", FUTURE_ALLOCATION_COLUMNS)
     all_blocks = _publish(fb.unionByName(gen.select(*BLOCK_COLUMNS)), root, "future_blocks", BLOCK_COLUMNS)
     all_allocs = _publish(fa.unionByName(gen_allocs), root, "future_allocations", FUTURE_ALLOCATION_COLUMNS)
     delimited.export_tsv(all_blocks, root, "future_blocks_tsv")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from settlewise.jobs import pipeline_jobs as pj
 from settlewise.operators import lookups
 from settlewise.plans import future
+from settlewise.sources import stage
 
 
 def test_entity_master_laws(spark, small_dir):
@@ -38,8 +39,6 @@ def test_allocation_build_laws(spark, small_dir):
     allocs = pj.base_allocation_build(spark, small_dir)
     assert allocs.filter(F.col("manual_lei")).count() > 0
     root = pj.pipeline_root(spark, small_dir)
-    from settlewise.sources import stage
-
     blocks = stage.read_current(spark, root, "blocks_refreshed").select("block_trade_id", F.col("tradedatetime").alias("t"))
     joined = allocs.join(blocks, "block_trade_id").collect()
     for r in joined[:2000]:
@@ -57,6 +56,12 @@ def test_generation_counts_and_dates(spark, small_dir):
     allocs = pj.generate_allocations(spark, small_dir, days_ahead=4, per_day=300)
     assert allocs.count() == 5 * 300
     assert allocs.select("allocation_id").distinct().count() == 5 * 300
+    stubs = {r[0] for r in stage.read_current(spark, pj.pipeline_root(spark, small_dir), "entity_master_repaired").filter(
+        "othername LIKE '!min-out-of-%'").select("lei").collect()}
+    for made, lei in ((blocks, "block_lei"), (allocs, "allocation_lei")):
+        entered = [r[0] for r in made.select("gmei_entered").collect() if r[0]]
+        assert entered and all(9 <= t.hour < 18 for t in entered)
+        assert stubs & {r[0] for r in made.select(lei).collect()}
     joined = allocs.join(blocks.select("block_trade_id", F.col("tradedatetime").alias("t")), "block_trade_id").collect()
     assert len(joined) == 5 * 300
     for r in joined:
@@ -186,8 +191,6 @@ def test_repeated_register_entries_do_not_multiply_blocks(spark, small_dir):
 
 
 def test_generated_blocks_replace_earlier_ones(spark, small_dir):
-    from settlewise.sources import stage
-
     root = pj.pipeline_root(spark, small_dir)
     sizes = []
     for _ in range(2):
