@@ -17,9 +17,19 @@ SYSTEM_ID_PREFIXES = {
 }
 
 
-def short_id(prefix: str, seed: int, tag: str, *keys) -> Column:
-    """Prefix followed by 12 upper-case hex digits (48 random bits)."""
-    return F.concat(F.lit(prefix), F.upper(F.substring(hex_digits(seed, tag, *keys), 1, 12)))
+def scrambled(number: Column, seed: int, tag: str, digits: int = 12) -> Column:
+    """``number`` (from 0 to 16 ** ``digits`` - 1, an even count) as that many hex digits that look random.
+
+    A Feistel network: each turn swaps the halves of the number and changes one by a keyed hash of
+    the other. That can be undone, so different numbers never give the same digits.
+    """
+    half = 2 * digits
+    mask = F.lit((1 << half) - 1).cast("long")
+    start = F.struct(F.shiftright(number, half).alias("left"), number.bitwiseAND(mask).alias("right"))
+    turn = lambda h, i: F.struct(h["right"].alias("left"), h["left"].bitwiseXOR(
+        F.xxhash64(F.lit(seed), F.lit(tag), i, h["right"]).bitwiseAND(mask)).alias("right"))
+    mixed = F.aggregate(F.sequence(F.lit(1), F.lit(4)), start, turn, lambda h: F.shiftleft(h["left"], half).bitwiseOR(h["right"]))
+    return F.lpad(F.hex(mixed), digits, "0")
 
 
 def uuid4(seed: int, tag: str, *keys, compact: bool = False) -> Column:

@@ -363,12 +363,6 @@ def update_by_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     })
 
 
-def reconstruct_missing_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One stub register entry per block counterparty LEI the register lacks."""
-    e, b, _ = _extracts(spark, tables_dir)
-    return lookups.reconstruct_missing_entities(b, e).select("lei", "legalname", "othername", "city", "parent_lei")
-
-
 def append_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Served allocations followed by the conformed base allocations, by column name."""
     cols = ["allocation_id", "block_trade_id", "amount", "price", "allocation_lei", "settlement_date"]

@@ -114,6 +114,13 @@ def complete_entity_master(spark: SparkSession, tables_dir: str, as_of=DEFAULT_A
     return _publish(full, root, "entity_master", ENTITY_COLUMNS)
 
 
+def reconstruct_missing_entities(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, seed: int = DEFAULT_SEED) -> DataFrame:
+    """One stub entity per block counterparty that the register lacks; also appended to the entity master."""
+    complete_entity_master(spark, tables_dir, as_of, seed)
+    stubs = stage.read_current(spark, pipeline_root(spark, tables_dir), "entity_stubs")
+    return stubs.select("lei", "legalname", "othername", "city", "parent_lei")
+
+
 def build_blocks(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, seed: int = DEFAULT_SEED) -> DataFrame:
     """Typed blocks in business hours with the counterparty's bank registration time."""
     root = pipeline_root(spark, tables_dir)

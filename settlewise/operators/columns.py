@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlewise.functions.draws import rnd, uniform
-from settlewise.functions.ids import SYSTEM_ID_PREFIXES, short_id
+from settlewise.functions.ids import SYSTEM_ID_PREFIXES, scrambled
 from settlewise.functions.times import as_date, business_time, update_instant, window_instant
 from settlewise.operators.calendars import business_calendar_range, draw_weekday, months_before
+from settlewise.operators.numbering import number_rows
 
 # Pass threshold of the day-of-month gate: a drawn percentage below this plus the day passes.
 GATE_BASE = 70
@@ -50,11 +51,17 @@ def update_day(origin: Column, as_of, seed: int, tag: str, key, safe_days: int =
     )
 
 
-def with_system_ids(df: DataFrame, seed: int, key) -> DataFrame:
-    """Add the five system ids: prefix plus 12 upper-case hex digits each."""
-    return df.withColumns({
-        col: short_id(prefix, seed, f"sysid:{col}", key) for col, prefix in SYSTEM_ID_PREFIXES.items()
-    })
+def with_system_ids(df: DataFrame, seed: int, key: Column, odd: bool = False) -> DataFrame:
+    """Add the five system ids: prefix plus 12 upper-case hex digits each, never twice the same.
+
+    Rows are numbered by ``key`` and the numbers scrambled one to one. Two tables whose ids must
+    differ take even and ``odd`` numbers.
+    """
+    numbered = number_rows(df.withColumn("__key", key), ["__key"], name="__number")
+    number = F.col("__number") * 2 + int(odd)
+    return numbered.withColumns({
+        col: F.concat(F.lit(prefix), scrambled(number, seed, f"sysid:{col}")) for col, prefix in SYSTEM_ID_PREFIXES.items()
+    }).drop("__key", "__number")
 
 
 def repeated_ids(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -91,7 +91,7 @@ def stub_entities(blocks: DataFrame, master: DataFrame, as_of, seed: int) -> Dat
     stubs = stubs.withColumn("gmei_lastupdatedate", F.lit(None).cast("timestamp_ntz"))
     stubs = stubs.withColumn("bank_entered_datetime", F.lit(None).cast("timestamp_ntz"))
     stubs = stubs.withColumn("bank_last_update_datetime", F.lit(None).cast("timestamp_ntz"))
-    stubs = columns.with_system_ids(stubs, seed, F.concat(F.lit("stub|"), key))
+    stubs = columns.with_system_ids(stubs, seed, key, odd=True)
     return stubs.withColumn("uid", uuid4(seed, "stub:uid", key)).select(*ENTITY_COLUMNS)
 
 

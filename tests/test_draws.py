@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from settlewise.functions.ids import scrambled
 from settlewise.jobs import draw_jobs as dj
 from settlewise.operators import impute, numbering
 from settlewise.operators.calendars import draw_weekday
@@ -268,3 +269,8 @@ def test_choose_exact_matches_full_sort(spark, n, frac):
     k = math.floor(n * frac + 0.5)
     ranked = df.select("key", uniform(7, "t", F.col("key")).alias("u")).orderBy("u", "key").limit(k).collect()
     assert got.count() == n and chosen == {r["key"] for r in ranked}
+
+
+def test_scrambled_numbers_never_repeat(spark):
+    got = [r[0] for r in spark.range(256).select(scrambled(F.col("id"), 42, "t", 2)).collect()]
+    assert sorted(got) == [f"{i:02X}" for i in range(256)] and got != sorted(got)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from settlewise.functions import parsing
 from settlewise.jobs import extract_jobs as ej
+from settlewise.jobs import pipeline_jobs as pj
 from settlewise.operators import conform, lookups, quality
 
 from compare import assert_same_rows
@@ -30,7 +31,7 @@ CASES = [
     (ej.orphan_counts, ej.ORPHAN_COUNTS_SQL, True),
     (ej.refresh_from_lookup, ej.REFRESH_FROM_LOOKUP_SQL, True),
     (ej.update_by_keys, ej.UPDATE_BY_KEYS_SQL, True),
-    (ej.reconstruct_missing_entities, ej.RECONSTRUCT_MISSING_ENTITIES_SQL, True),
+    (pj.reconstruct_missing_entities, ej.RECONSTRUCT_MISSING_ENTITIES_SQL, True),
     (ej.append_rows, ej.APPEND_ROWS_SQL, True),
     (ej.extract_parse_check, ej.EXTRACT_PARSE_CHECK_SQL, True),
 ]
