@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlewise import DEFAULT_AS_OF
 from settlewise.jobs.common import served_tables
-from settlewise.jobs.risk_jobs import PRODUCT_RISK_CASE, VALUE_RISK_CASE
+from settlewise.jobs.risk_jobs import PRODUCT_RISK_CASE, SCORED_CTE, VALUE_RISK_CASE
 from settlewise.operators import reviews
-from settlewise.sources.tables import read_table
+from settlewise.sources.tables import read_extract, read_table
 
 OUTLOOK_DAYS = 60
 
@@ -98,3 +98,45 @@ def trader_risk_deviation(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS
     """Traders whose allocations carry unusual DK risk for their desk."""
     a, b = served_tables(spark, tables_dir)
     return reviews.trader_deviation(a, b, as_of, population)
+
+
+BLOCKS_AS_REGISTERED_SQL = """
+WITH v AS (
+  SELECT ns1_lei AS lei, ns1_legalname AS name, ns1_entitystatus AS status,
+    coalesce(TRY_CAST(rtrim(lastupdatedate, 'Z') AS TIMESTAMP), TRY_CAST(rtrim(publicationdatetime, 'Z') AS TIMESTAMP)) AS valid_from
+  FROM (SELECT DISTINCT * FROM entity_extract) WHERE ns1_lei <> ''),
+b AS (
+  SELECT row_number() OVER () AS id, block_trade_id, block_lei, CAST(try_strptime(tradedatetime, '%m-%d-%y') AS DATE) AS trade_day FROM block_extract),
+dated AS (
+  SELECT b.*, name, status, valid_from, coalesce(CAST(valid_from AS DATE) <= trade_day, false) AS past
+  FROM b LEFT JOIN (SELECT * FROM v WHERE valid_from IS NOT NULL) v ON lei = block_lei),
+ranked AS (
+  SELECT *, first_value(name) OVER (PARTITION BY id ORDER BY valid_from DESC NULLS LAST, name DESC NULLS LAST, status DESC NULLS LAST) AS name_now
+  FROM dated QUALIFY row_number() OVER (PARTITION BY id ORDER BY past DESC, valid_from DESC NULLS LAST, name DESC NULLS LAST, status DESC NULLS LAST) = 1)
+SELECT block_trade_id, block_lei, trade_day, CASE WHEN past THEN name END AS name_then, CASE WHEN past THEN status END AS status_then,
+  CASE WHEN past THEN valid_from END AS valid_from, name_now,
+  CASE WHEN past THEN 'in_force' WHEN valid_from IS NULL THEN 'unregistered' ELSE 'not_in_force' END AS standing
+FROM ranked
+"""
+
+DK_RISK_BACKTEST_SQL = SCORED_CTE.replace("a.block_trade_id,", "a.block_trade_id, a.settlement_confirm_number IS NULL AS open,", 1).replace(
+    "SELECT allocation_id, block_trade_id,", "SELECT allocation_id, block_trade_id, open,", 1) + """
+, s AS (SELECT CAST(round(dk_risk, 2) AS DECIMAL(5,2)) AS dk_risk, count(*) AS n, count(*) FILTER (open) AS u FROM scored GROUP BY 1),
+pairs AS (
+  SELECT sum(x.u * (y.n - y.u) * CASE WHEN x.dk_risk > y.dk_risk THEN 1 WHEN x.dk_risk = y.dk_risk THEN 0.5 ELSE 0 END)
+    / nullif(sum(x.u * (y.n - y.u)), 0) AS auc FROM s x, s y)
+SELECT dk_risk, n AS allocations, u AS unconfirmed,
+  (SELECT sum(u) FROM s h WHERE h.dk_risk >= s.dk_risk) / nullif((SELECT sum(u) FROM s), 0) AS caught,
+  (SELECT sum(n - u) FROM s h WHERE h.dk_risk >= s.dk_risk) / nullif((SELECT sum(n - u) FROM s), 0) AS false_alarms, auc
+FROM s, pairs
+"""
+
+
+def blocks_as_registered(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each booked block with its counterparty's register record on the trade day, beside today's name."""
+    return reviews.as_registered(read_extract(spark, tables_dir, "block_extract"), read_extract(spark, tables_dir, "entity_extract"))
+
+
+def dk_risk_backtest(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """How well the DK risk score warns of allocations that stay unconfirmed."""
+    return reviews.backtest(*served_tables(spark, tables_dir), as_of)

@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlewise.functions.parsing import try_iso_timestamp
+from settlewise.functions.parsing import try_iso_timestamp, try_mdy_date
 from settlewise.functions.times import as_date
 from settlewise.operators import analytics, risk
 from settlewise.operators.hierarchy import ultimate_parent
+from settlewise.operators.lookups import left_lookup
 
 # Amounts as they are delivered: digits with an optional sign and point.
 AMOUNT_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
@@ -141,3 +142,49 @@ def trader_deviation(allocations: DataFrame, blocks: DataFrame, as_of, populatio
         mean.alias("desk_avg_dk_risk"), F.when(even & (divisor > 0), 0.0).otherwise(deviation).alias("desk_stddev_risk"), even.alias("even"),
     ).select("trading_desk", "trader_name", "allocations", "avg_dk_risk", "desk_avg_dk_risk", "desk_stddev_risk",
              F.when(~F.col("even"), (F.col("avg_dk_risk") - F.col("desk_avg_dk_risk")) / F.col("desk_stddev_risk")).alias("deviation"))
+
+
+def as_registered(blocks: DataFrame, register: DataFrame) -> DataFrame:
+    """Each booked block with its counterparty's register record in force on the trade day, and today's name.
+
+    Records are looked up once per LEI and trade day, so a busy counterparty costs one lookup a day.
+    Equally late records are told apart by name, then status; the greater wins.
+    """
+    start = F.coalesce(try_iso_timestamp(F.col("lastupdatedate")), try_iso_timestamp(F.col("publicationdatetime")))
+    versions = register.filter("ns1_lei <> ''").select(F.col("ns1_lei").alias("block_lei"), F.struct(
+        start.alias("valid_from"), F.col("ns1_legalname").alias("name"), F.col("ns1_entitystatus").alias("status")).alias("version")).filter(
+        "version.valid_from IS NOT NULL")
+    booked = blocks.select("block_trade_id", "block_lei", try_mdy_date(F.col("tradedatetime")).alias("trade_day"))
+    booked = booked.withColumn("lookup", F.when(F.col("block_lei").isNotNull(), F.to_json(F.struct("block_lei", "trade_day"))))
+    asked = booked.filter("lookup IS NOT NULL").select("lookup", "block_lei", "trade_day").distinct()
+    in_force = F.when(F.col("version.valid_from").cast("date") <= F.col("trade_day"), F.col("version"))
+    found = asked.join(versions, "block_lei").groupBy("lookup").agg(F.max(in_force).alias("then"), F.max("version").alias("now"))
+    standing = F.when(F.col("now").isNull(), "unregistered").when(F.col("then").isNull(), "not_in_force").otherwise("in_force")
+    return left_lookup(booked, found, "lookup", "lookup").select(
+        "block_trade_id", "block_lei", "trade_day", F.col("then.name").alias("name_then"), F.col("then.status").alias("status_then"),
+        F.col("then.valid_from").alias("valid_from"), F.col("now.name").alias("name_now"), standing.alias("standing"))
+
+
+def backtest(allocations: DataFrame, blocks: DataFrame, as_of) -> DataFrame:
+    """How well the DK risk score ranks unconfirmed allocations above confirmed ones, at every score.
+
+    Rows are counted per block and factor before the join, so a block with very many allocations is a few rows.
+    There are only as many different scores as the factors allow, so the running shares are over a short table.
+    """
+    own = risk.value_risk_col() * risk.ctpty_risk_col() * risk.due_date_risk_col("settlement_date", as_of)
+    left = allocations.select("block_trade_id", own.alias("own"), F.col("settlement_confirm_number").isNull().alias("open")).groupBy(
+        "block_trade_id", "own", "open").agg(F.count("*").alias("n"))
+    right = blocks.select("block_trade_id", risk.product_risk_col().alias("product")).groupBy("block_trade_id", "product").agg(F.count("*").alias("m"))
+    score = F.round((F.col("own") * F.col("product")).cast("double"), 2).cast("decimal(5,2)")
+    pairs = F.col("n") * F.col("m")
+    scores = left.join(right, "block_trade_id").groupBy(score.alias("dk_risk")).agg(
+        F.sum(pairs).alias("allocations"), F.sum(F.when(F.col("open"), pairs).otherwise(0)).alias("unconfirmed"))
+    scores = scores.withColumn("confirmed", F.col("allocations") - F.col("unconfirmed"))
+    everything, higher = Window.partitionBy(), Window.orderBy(F.desc("dk_risk")).rowsBetween(Window.unboundedPreceding, 0)
+    share = lambda c: F.sum(c).over(higher) / F.nullif(F.sum(c).over(everything), F.lit(0))
+    shares = scores.select("*", share("unconfirmed").alias("caught"), share("confirmed").alias("false_alarms"))
+    # An unconfirmed row beats the confirmed rows below its score, and half of those at it.
+    beaten = 1 - F.col("false_alarms") + F.col("confirmed") / F.nullif(F.sum("confirmed").over(everything), F.lit(0)) / 2
+    shares = shares.withColumn("won", F.col("unconfirmed") * beaten)
+    auc = F.sum("won").over(everything) / F.nullif(F.sum("unconfirmed").over(everything), F.lit(0))
+    return shares.select("dk_risk", "allocations", "unconfirmed", "caught", "false_alarms", auc.alias("auc"))

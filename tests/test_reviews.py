@@ -11,6 +11,8 @@ SQL_CASES = [
     (review_jobs.reconcile_allocations, review_jobs.RECONCILE_ALLOCATIONS_SQL),
     (review_jobs.risk_outlook, review_jobs.RISK_OUTLOOK_SQL),
     (review_jobs.trader_risk_deviation, review_jobs.TRADER_RISK_DEVIATION_SQL),
+    (review_jobs.blocks_as_registered, review_jobs.BLOCKS_AS_REGISTERED_SQL),
+    (review_jobs.dk_risk_backtest, review_jobs.DK_RISK_BACKTEST_SQL),
 ]
 
 
