@@ -1,3 +1,4 @@
+import csv
 import datetime as dt
 import os
 
@@ -67,6 +68,29 @@ def test_raw_csv_reads_empty_as_text(spark, tmp_path):
     assert [tuple(r) for r in got] == [("", ""), ("  pad ", 'q,"z"')]
 
 
+def test_large_csv_is_read_in_splits(spark, tmp_path):
+    # Made-up records with quotes, and fields whose line breaks run over many splits of the file.
+    rows = [(str(i), ["plain", 'say "hi", twice', "two\nlines", "", "\n\n" + "long, \n" * 300, '"', "a\n\"b\"\n,"][i % 7], f" {i} ") for i in range(700)]
+    with open(tmp_path / "a.csv", "w", newline="", encoding="utf-8") as f:
+        csv.writer(f, lineterminator="\n").writerows([("id", "text", "pad"), *rows])
+    with open(tmp_path / "b.csv", "w", newline="", encoding="utf-8") as f:
+        csv.writer(f, lineterminator="\r\n", quoting=csv.QUOTE_ALL).writerows([("id", "text", "pad"), ("x", "last\n", "")])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        got = delimited.read_raw_csv(spark, str(tmp_path), ["id", "pad", "text"])
+        assert delimited._csv_lines(spark, str(tmp_path)).select("file", "block").distinct().count() > 50
+        assert sorted(map(tuple, got.collect())) == sorted([(i, pad, text) for i, text, pad in rows] + [("x", "", "last\n")])
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_csv_files_need_one_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "b.csv").write_text("b,a\n1,2\n")
+    with pytest.raises(Exception, match="different headers"):
+        delimited.read_raw_csv(spark, str(tmp_path), ["a", "b"]).collect()
+
+
 def test_cycle_and_missing_parent(spark):
     rows = [
         ("A", "B", "2"), ("B", "C", "2"), ("C", None, "2"),  # chain A -> B -> C
