@@ -4,11 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlewise.operators import conform, hierarchy
+from settlewise.jobs.pipeline_jobs import pipeline_root
+from settlewise.operators import conform, hierarchy, masking
 from settlewise.schemas import FUTURE_ALLOCATION_SCHEMA
 from settlewise.session import work_root
 from settlewise.sources import delimited, stage
-from settlewise.sources.tables import read_table
+from settlewise.sources.tables import read_extract, read_table
+
+# What identifies a firm or person in each extract.
+MASKED_COLUMNS = {
+    "entity_extract": {"ns1_lei": "lei", "ns1_relatedlei": "lei", "ns1_legalname": "firm", "ns1_othername": "firm"},
+    "block_extract": {"block_lei": "lei", "legal_name": "firm", "trader_name": "person", "salesperson_name": "person"},
+    "allocation_extract": {"block_lei": "lei", "allocation_lei": "lei"},
+}
+EMPTIED_COLUMNS = {"entity_extract": ("ns1_addresslineone", "ns1_addresslinetwo", "ns1_addresslinethree", "ns1_addresslinefour")}
 
 TSV_ROUND_TRIP_SQL = """
 SELECT * FROM served_allocations
@@ -65,3 +74,14 @@ def replace_stage_table(spark: SparkSession, tables_dir: str, target: str = "all
 def ultimate_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every register LEI resolved to the top of its parent chain."""
     return hierarchy.ultimate_parent(read_table(spark, tables_dir, "entity_extract"))
+
+
+def masked_extracts(spark: SparkSession, tables_dir: str, secret: str = "k1") -> DataFrame:
+    """Copies of the three extracts for tests and demos, with stand-ins for LEIs and names that still join.
+
+    Written as stage tables ``masked_<extract>``; returns the masked blocks. The default secret is
+    for trying the job out only: whoever knows the secret can test guesses against a stand-in.
+    """
+    written = {name: stage.replace_table(masking.mask(read_extract(spark, tables_dir, name), kinds, secret, EMPTIED_COLUMNS.get(name, ())),
+                                         pipeline_root(spark, tables_dir), f"masked_{name}") for name, kinds in MASKED_COLUMNS.items()}
+    return written["block_extract"]

@@ -9,6 +9,7 @@ lineage between steps; draws are keyed by the rows of those written tables.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import logging
 import os
@@ -292,3 +293,28 @@ def end_to_end_risk(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, s
     allocs = delimited.read_exported_tsv(spark, root, "future_allocations_tsv", FUTURE_ALLOCATION_SCHEMA)
     names = risk.register_risk_views(allocs, blocks, as_of)
     return spark.table(names["report"])
+
+
+def build_report(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF, seed: int = DEFAULT_SEED, start=GENERATION_START,
+                 days_ahead: int = future.DAYS_AHEAD, per_day: int = future.PER_DAY) -> DataFrame:
+    """Run the base builds and the regeneration of future trades, and count the rows that each step left.
+
+    Written as the stage table ``build_report``. A trade has no entity if no entry of the repaired
+    master with a bank registration time carries its LEI.
+    """
+    root = _future(spark, tables_dir, as_of, seed, start, days_ahead, per_day)[0]
+    table = lambda name: stage.read_current(spark, root, name)
+    dated = table("entity_master_repaired").filter("bank_entered_datetime IS NOT NULL")
+    steps = {
+        "entities": table("entity_master"),
+        "blocks": table("blocks_refreshed"),
+        "blocks_without_entity": lookups.unmatched(table("blocks_refreshed").select("block_lei"), "block_lei", dated, "lei"),
+        "allocations": table("allocations"),
+        "allocations_without_entity": lookups.unmatched(table("allocations").select("allocation_lei"), "allocation_lei", dated, "lei"),
+        "future_blocks": table("future_blocks_shifted"),
+        "future_allocations": table("future_allocations_shifted"),
+        "generated_blocks": table("generated_blocks"),
+        "generated_allocations": table("generated_allocations"),
+    }
+    counts = [df.agg(F.count("*").alias("rows")).select(F.lit(step).alias("step"), "rows") for step, df in steps.items()]
+    return stage.replace_table(functools.reduce(DataFrame.unionByName, counts), root, "build_report")

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from settlewise import DEFAULT_AS_OF
 from settlewise.jobs.common import served_tables
 from settlewise.jobs.risk_jobs import PRODUCT_RISK_CASE, SCORED_CTE, VALUE_RISK_CASE
-from settlewise.operators import reviews
+from settlewise.functions.parsing import decimal_ok
+from settlewise.operators import firms, resemblance, reviews
 from settlewise.sources.tables import read_extract, read_table
 
 OUTLOOK_DAYS = 60
 
+COMPARED_TEXTS = ["tier", "underlying_asset", "asset_class", "base_product", "sub_product", "buy_or_sell", "execution_type",
+                  "trader_name", "salesperson_name", "settlement_depository", "currency", "trading_desk"]
+COMPARED_NUMBERS = ["amount", "price", "value"]
+
 ENTITY_NAME_DRIFT_SQL = """
 WITH names AS (
   SELECT ns1_lei AS lei, ns1_legalname AS register_name FROM entity_extract WHERE ns1_lei <> ''
@@ -140,3 +146,17 @@ def blocks_as_registered(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dk_risk_backtest(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """How well the DK risk score warns of allocations that stay unconfirmed."""
     return reviews.backtest(*served_tables(spark, tables_dir), as_of)
+
+
+def link_register_firms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each register LEI with the least LEI of its firm; records are linked by shared LEIs and names."""
+    return firms.link_firms(read_extract(spark, tables_dir, "entity_extract"))
+
+
+def generated_resemblance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the attributes of generated future blocks lie from those of the booked ones."""
+    booked = read_extract(spark, tables_dir, "block_extract").withColumns(
+        {c: F.when(decimal_ok(F.col(c)), F.trim(c).try_cast("double")) for c in COMPARED_NUMBERS})
+    generated = read_table(spark, tables_dir, "served_blocks").filter("transaction_location = 'custom'").withColumns(
+        {c: F.col(c).cast("double") for c in COMPARED_NUMBERS})
+    return resemblance.resemblance(booked, generated, COMPARED_TEXTS, COMPARED_NUMBERS)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlewise.jobs.common import served_tables
 from settlewise.jobs.pipeline_jobs import pipeline_root
-from settlewise.operators import names, settlement
+from settlewise.operators import forecast, names, settlement
 from settlewise.sources import stage
 from settlewise.sources.tables import read_extract, read_table
 
 MAX_DISTANCE = 2
+FORECAST_DAY = "2017-04-10"
 
 SETTLEMENT_NETTING_SQL = """
 WITH terms AS (
@@ -71,3 +72,8 @@ def resolve_unregistered_names(spark: SparkSession, tables_dir: str, max_distanc
     """A proposed register LEI for each counterparty name booked without a registered one."""
     return names.resolve_unregistered(read_extract(spark, tables_dir, "block_extract"),
                                       read_extract(spark, tables_dir, "entity_extract"), max_distance)
+
+
+def confirmation_forecast(spark: SparkSession, tables_dir: str, as_of: str = FORECAST_DAY) -> DataFrame:
+    """How likely each allocation still to settle stays unconfirmed, so that the doubtful ones are chased first."""
+    return forecast.forecast_unconfirmed(*served_tables(spark, tables_dir), as_of)

@@ -227,3 +227,17 @@ def test_renewed_future_tables(spark, odd_dir):
     kept = [r for r in spark.read.parquet(f"{odd_dir}/served_allocations.parquet").collect() if r.block_trade_id not in old]
     assert len(allocations) == len(kept) + 3 * 40
     assert sum(r.block_trade_id in new for r in allocations) == 3 * 40
+
+
+def test_build_report_counts_what_is_written(spark, small_dir):
+    report = {r.step: r.rows for r in pj.build_report(spark, small_dir, days_ahead=2, per_day=50).collect()}
+    table = lambda name: stage.read_current(spark, pj.pipeline_root(spark, small_dir), name)
+    extract = lambda name: spark.read.parquet(f"{small_dir}/{name}.parquet")
+    pairs = extract("block_extract").filter("trading_desk IS NOT NULL").select("trading_desk", "base_product").distinct().count()
+    assert len(report) == 9 and {r.step: r.rows for r in table("build_report").collect()} == report
+    assert report["entities"] == extract("entity_extract").count()
+    assert report["blocks"] == report["future_blocks"] and report["allocations"] == report["future_allocations"] > 0
+    assert report["generated_blocks"] == 3 * pairs and report["generated_allocations"] == 150
+    assert table("future_blocks").count() == report["future_blocks"] + report["generated_blocks"]
+    known = {r.lei for r in table("entity_master_repaired").filter("bank_entered_datetime IS NOT NULL").select("lei").collect()} - {None}
+    assert report["blocks_without_entity"] == sum(r.block_lei not in known for r in table("blocks_refreshed").select("block_lei").collect())
