@@ -236,7 +236,9 @@ def test_build_report_counts_what_is_written(spark, small_dir):
     pairs = extract("block_extract").filter("trading_desk IS NOT NULL").select("trading_desk", "base_product").distinct().count()
     assert len(report) == 9 and {r.step: r.rows for r in table("build_report").collect()} == report
     assert report["entities"] == extract("entity_extract").count()
-    assert report["blocks"] == report["future_blocks"] and report["allocations"] == report["future_allocations"] > 0
+    assert report["blocks"] == report["future_blocks"] > 0
+    # Block ids booked twice pair again with each other's allocations when trades are shifted.
+    assert report["future_allocations"] >= report["allocations"] == table("allocations").count() > 0
     assert report["generated_blocks"] == 3 * pairs and report["generated_allocations"] == 150
     assert table("future_blocks").count() == report["future_blocks"] + report["generated_blocks"]
     known = {r.lei for r in table("entity_master_repaired").filter("bank_entered_datetime IS NOT NULL").select("lei").collect()} - {None}
