@@ -1,8 +1,9 @@
 """URL verdicts: host rules first, then a naive Bayes classifier over the words in host and path.
 
 Hosts run words together ("dailynews"). A unigram Viterbi search splits each host label into
-the likeliest words of a vocabulary learned from page titles; a multinomial naive Bayes model,
-learned from the URLs that a rule decides, scores those words and the words of the path.
+the likeliest words by their counts in page titles; a multinomial naive Bayes model, learned from
+the URLs that a rule decides, scores those words and the words of the path. The titles' words
+never leave the executors: each label meets those that occur in it through a join.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import functools
 import math
 import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,12 +20,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlewise.llm.store import stored
 from settlewise.sources.tables import read_table
 
 #: Verdict of a URL whose host is, or lies under, the rule's host and whose path starts with the rule's.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
-# The vocabulary holds the most frequent title words, this many at most.
-VOCABULARY = 50_000
+# Letters that a part of a host name may have; longer runs of letters are no names and stay whole.
+LABEL_LETTERS = 63
 TITLE = r"(?is)<title[^>]*>(.*?)</title>"
 LETTERS = re.compile(r"[^\W\d_]+")
 BUCKETS = 1 << 18
@@ -90,18 +93,45 @@ class Segmenter:
         return out[::-1]
 
 
-def learn_words(pages: DataFrame, most: int = VOCABULARY) -> Segmenter:
-    """Word costs from the titles of all pages; the ``most`` most frequent words are kept."""
+def title_words(pages: DataFrame) -> DataFrame:
+    """``word`` and its count ``n`` in the titles of all pages, in lower case."""
     title = F.lower(F.regexp_extract(F.coalesce("html", F.lit("")), TITLE, 1))
     found = pages.select(F.explode(F.regexp_extract_all(title, F.lit(r"\p{L}+"), 0)).alias("word"))
-    top = found.groupBy("word").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word").limit(most).collect()
-    total = sum(r["n"] for r in top)
-    return Segmenter({r["word"]: math.log(total / r["n"]) for r in top})
+    return found.groupBy("word").agg(F.count("*").alias("n"))
 
 
-def buckets(host: str, path: str, words: Segmenter) -> list[int]:
-    """Hashed words of the host, split, and of the path; numbers and marks are left out."""
-    found = ["host " + w for label in LETTERS.findall(host) for w in words.split(label)]
+def pieces_of(label: Column) -> Column:
+    """All distinct substrings of a label of one letter or more."""
+    size = F.char_length(label)
+    return F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), size), lambda start: F.transform(
+        F.sequence(F.lit(1), size - start + 1), lambda length: F.substring(label, start, length)))))
+
+
+def split_hosts(hosts: DataFrame, words: DataFrame) -> DataFrame:
+    """``host`` and its ``host_words``, for every distinct ``host``: each run of letters split into ``words``.
+
+    ``words`` has ``word`` and its count ``n``. Runs of more than LABEL_LETTERS letters count as one word.
+    """
+    @F.pandas_udf("array<string>")
+    def split(labels: pd.Series, costs: pd.Series) -> pd.Series:
+        return pd.Series([Segmenter(dict(c or {})).split(x) for x, c in zip(labels, costs)], dtype=object)
+
+    words = stored(words)
+    total = words.agg(F.sum("n")).first()[0] or 0
+    found = hosts.select("host").distinct().select(
+        "host", F.explode_outer(F.regexp_extract_all("host", F.lit(r"\p{L}+"), 0)).alias("label"))
+    labels = found.select("label").distinct().where(F.char_length("label") <= LABEL_LETTERS)
+    known = labels.select("label", F.explode(pieces_of(F.col("label"))).alias("word")).join(words, "word").groupBy("label").agg(
+        F.map_from_entries(F.collect_list(F.struct("word", F.log(F.lit(float(total)) / F.col("n"))))).alias("costs"))
+    parts = labels.join(known, "label", "left").select("label", split("label", "costs").alias("parts"))
+    whole = F.when(F.col("label").isNotNull(), F.array("label"))
+    return found.join(parts, "label", "left").groupBy("host").agg(
+        F.flatten(F.collect_list(F.coalesce("parts", whole))).alias("host_words"))
+
+
+def buckets(host_words: Iterable[str], path: str) -> list[int]:
+    """Hashed words of the host and of the path; numbers and marks are left out."""
+    found = ["host " + w for w in host_words]
     found += ["path " + w for w in LETTERS.findall(path.lower())]
     return [xxhash.xxh3_64_intdigest(w) % BUCKETS for w in found]
 
@@ -130,21 +160,19 @@ def judge(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
 
     A rule's verdict stands. Elsewhere the classifier decides: "block" from a score of 0.5.
     Null URLs and those without ``://`` have an empty host and path and are scored by the share
-    of blocked pages alone. If no page matches a rule, all scores are 0.5.
+    of blocked pages alone. If no page matches a rule, all scores are 0.5. Repeated rows and
+    ids are judged row by row, and all count when words and scores are learned.
     """
-    spark, words = pages.sparkSession, learn_words(pages)
-    fitting, context = Rules.of(rules), spark.sparkContext.broadcast(words)
+    spark, fitting = pages.sparkSession, Rules.of(rules)
 
     @F.pandas_udf("rule string, buckets array<int>")
-    def read(hosts: pd.Series, paths: pd.Series) -> pd.DataFrame:
-        split = functools.lru_cache(100_000)(lambda label: tuple(context.value.split(label)))
-        own = type("Cached", (), {"split": staticmethod(split)})
+    def read(hosts: pd.Series, paths: pd.Series, host_words: pd.Series) -> pd.DataFrame:
         return pd.DataFrame({"rule": [fitting.match(h, p) for h, p in zip(hosts, paths)],
-                             "buckets": [buckets(h, p, own) for h, p in zip(hosts, paths)]})
+                             "buckets": [buckets(w, p) for w, p in zip(host_words, paths)]})
 
     parts = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
-    known = parts.select("page_id", "host", "path", read("host", "path").alias("found")).select(
-        "page_id", "host", "path", "found.*")
+    known = stored(parts.join(split_hosts(parts, title_words(pages)), "host").select(
+        "page_id", "host", "path", read("host", "path", "host_words").alias("found")).select("page_id", "host", "path", "found.*"))
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair])
     ruled = known.where(F.col("rule").isNotNull()).select(verdicts[F.col("rule")].alias("verdict"), "buckets")
     sizes = {r["verdict"]: r["n"] for r in ruled.groupBy("verdict").agg(F.count("*").alias("n")).collect()}

@@ -1,11 +1,13 @@
 """Text operators against brute force, public tokenizer libraries and held-out rows, on small made-up texts."""
 
 import hashlib
+import itertools
 import os
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from settlewise.llm import (bpe, fingerprints, language, mixing, near_dedup, quality, substring_dedup, token_counts,
@@ -244,7 +246,36 @@ def test_url_parts_rules_and_words(spark):
     assert [got[i]["rule"] for i in range(9)] == ["example.org/es/", "example.org/en/1", None, None, "com/fr/", None, "org/", None, None]
     assert [got[i]["verdict"] for i in (0, 1, 4, 6)] == ["block", "block", "allow", "allow"]
     assert (got[0]["host"], got[0]["path"], got[2]["host"], got[3]["path"], got[5]["host"]) == ("a.example.org", "/es/1", "", "", "b.com")
-    assert urls.learn_words(pages).split("dailynews") == ["daily", "news"]
+    hosts = spark.createDataFrame([("dailynews.com",), ("1.2",), ("",), ("x" * 64 + ".news",)], "host string")
+    got = {r["host"]: sorted(r["host_words"]) for r in urls.split_hosts(hosts, urls.title_words(pages)).collect()}
+    assert got == {"dailynews.com": ["c", "daily", "m", "news", "o"], "1.2": [], "": [], "x" * 64 + ".news": ["news", "x" * 64]}
+
+
+def test_rare_title_words_split_hosts(spark):
+    # Made-up words: 60,000 that are frequent and two that come once each.
+    letters = F.translate(F.lpad(F.col("id").cast("string"), 6, "0"), "0123456789", "abcdefghij")
+    words = spark.range(60_000).select(letters.alias("word"), F.lit(9).cast("long").alias("n")).union(
+        spark.createDataFrame([("quiet", 1), ("zebra", 1)], "word string, n long"))
+    hosts = spark.createDataFrame([("quietzebra",)], "host string")
+    assert urls.split_hosts(hosts, words).first()["host_words"] == ["quiet", "zebra"]
+
+
+def test_label_split_is_the_cheapest():
+    costs = {"a": 3.0, "ab": 2.5, "b": 1.0, "bc": 2.0, "abc": 5.0, "ca": 0.5}
+    splitter = urls.Segmenter(costs)
+
+    def ways(label):
+        if not label:
+            yield []
+        for end in range(1, len(label) + 1):
+            if end == 1 or label[:end] in costs:
+                yield from ([label[:end], *rest] for rest in ways(label[end:]))
+
+    def cost(parts):
+        return sum(costs.get(p, urls.UNKNOWN_LETTER_COST) for p in parts)
+
+    for label in map("".join, itertools.product("abcd", repeat=5)):
+        assert cost(splitter.split(label)) == pytest.approx(min(map(cost, ways(label))))
 
 
 def test_empty_tables(spark):
