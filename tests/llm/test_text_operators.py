@@ -156,6 +156,24 @@ def test_repeated_passages_match_brute_force(docs):
         assert got[d]["kept_text"].encode() == b" ".join(x for i, x in enumerate(w) if i not in gone)
 
 
+def test_repeats_with_missing_and_shared_ids(spark):
+    # Made-up texts; the second id stands on two texts, and one id is too large for a float.
+    a, b, c, large = prose(40), prose(30), prose(25), 2 ** 53 + 1
+    given = [(1, a), (1, None), (2, f"{b} {a}"), (2, f"{a} {c}"), (None, a), (None, None), (large, f"{c} {b}"), (large, f"{c} {b}")]
+    cut = substring_dedup.cut_repeats(spark.createDataFrame(given, "doc_id long, text string").coalesce(1))
+    got = sorted(((r["doc_id"] or 0, r["cut"]["n_words"], r["cut"]["kept_text"]) for r in cut.collect()))
+    assert got == sorted([(1, 40, a), (1, 0, ""), (2, 70, b), (2, 65, c), (0, 40, a), (0, 0, ""), (large, 55, ""), (large, 55, "")])
+
+
+def test_equal_hashes_of_other_words_remove_nothing(spark):
+    # Made-up texts, and paths as two clashing hashes would give them: one true, one between different words.
+    a, b = prose(20), prose(20)
+    docs = spark.createDataFrame([(1, f"{a} {b}"), (2, f"{b} {a}")], "doc_id long, text string")
+    paths = spark.createDataFrame([(2, 0, 1, 20, 20), (2, 20, 1, 3, 15)], "doc_id long, at long, source long, source_at long, n_words long")
+    got = rows(substring_dedup.cut_paths(docs, substring_dedup.source_words(docs, paths)))
+    assert (got[1]["cut"]["n_removed"], got[2]["cut"]["kept_text"]) == (0, a)
+
+
 def test_mixture_meets_targets(docs):
     sized = docs.select("doc_id", "source", mixing.word_count(docs.text).alias("size"))
     plan = mixing.mix(sized).collect()
