@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlewise.llm.merges import Cache, pair_test
-from settlewise.llm.text import documents
+from settlewise.llm.text import documents, in_small_batches
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
@@ -128,7 +128,7 @@ def encode(docs: DataFrame, path: str, text: str = "text", to: str = "ids") -> D
         for batch in texts:
             yield batch.map(lambda t: bpe.encode(t or ""))
 
-    return docs.withColumn(to, encoded(F.coalesce(F.col(text), F.lit(""))))
+    return in_small_batches(docs).withColumn(to, encoded(F.coalesce(F.col(text), F.lit(""))))
 
 
 def decode(encoded: DataFrame, path: str, ids: str = "ids", to: str = "decoded") -> DataFrame:
@@ -139,7 +139,7 @@ def decode(encoded: DataFrame, path: str, ids: str = "ids", to: str = "decoded")
         for batch in packed:
             yield batch.map(bpe.decode)
 
-    return encoded.withColumn(to, decoded(F.col(ids)))
+    return in_small_batches(encoded).withColumn(to, decoded(F.col(ids)))
 
 
 def round_trip(docs: DataFrame, path: str, to: str = "encoded") -> DataFrame:
@@ -151,7 +151,7 @@ def round_trip(docs: DataFrame, path: str, to: str = "encoded") -> DataFrame:
             ids = batch.map(bpe.encode)
             yield pd.DataFrame({"ids": ids, "text": ids.map(bpe.decode)})
 
-    return docs.withColumn(to, coded(F.coalesce(F.col("text"), F.lit(""))))
+    return in_small_batches(docs).withColumn(to, coded(F.coalesce(F.col("text"), F.lit(""))))
 
 
 def encoding_report(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

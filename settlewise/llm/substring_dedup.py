@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlewise.llm.store import release, stored
-from settlewise.llm.text import documents, window_hashes, word_hashes
+from settlewise.llm.text import documents, in_small_batches, window_hashes, word_hashes
 
 WINDOW = 13
 RUN = 6
@@ -139,7 +139,7 @@ def cut_repeats(docs: DataFrame, layout: bool = False) -> DataFrame:
     share an id are judged one by one and take nothing from each other; rows without an id lose
     nothing and take nothing. Other columns pass through; ``cut`` must not be among them.
     """
-    known = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
+    known = in_small_batches(docs).select("doc_id", "text").where(F.col("doc_id").isNotNull())
     files = release(stored(shared_files(known)))
     paths = release(stored(repeated_paths(known, files)))
     return cut_paths(docs, release(stored(source_words(known, paths))), layout)

@@ -17,12 +17,25 @@ from settlewise.sources.tables import read_table
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
+# Text sent to a Python worker at once; each byte takes several in the worker and in the executor's buffers.
+BATCH_BYTES = 4 << 20
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents")
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Return ``docs``, with Spark set to send rows to Python in batches of about BATCH_BYTES.
+
+    The setting holds for the whole session. One that the session already has stays.
+    """
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if conf.get(name, None) is None:
+        conf.set(name, str(BATCH_BYTES))
+    return docs
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, with ``value`` computed once however often the body uses it."""
     return F.get(F.transform(F.array(value), body), F.lit(0))
