@@ -25,3 +25,14 @@ def test_hot_key_is_spread_over_tasks(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert len(sizes) >= SALTS // 2
     assert max(r["count"] for r in sizes) < 2000
+
+
+def test_repeated_side_is_never_broadcast(spark):
+    # By Spark's estimate the right side is small, because the estimate leaves out its repetition.
+    left = spark.range(0, 100).select(F.col("id").cast("string").alias("k"), "id")
+    right = spark.range(0, 100).select(F.col("id").cast("string").alias("k"), (F.col("id") * 2).alias("v"))
+    for how in ("inner", "left", "left_anti"):
+        joined = salted_join(left, right, "k", how)
+        joined.collect()
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
