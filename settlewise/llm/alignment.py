@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlewise.llm.bpe import SPLIT, byte_letters, tokenizer_file
-from settlewise.llm.store import stored
-from settlewise.llm.text import documents
+from settlewise.llm.store import LARGE_ROWS, stored
+from settlewise.llm.text import documents, in_small_batches
 
 # Characters in a chunk of texts; a longer text is a chunk of its own.
 CHUNK_CHARS = 1 << 21
@@ -214,7 +214,8 @@ def align_tokens(docs: DataFrame, first: str, second: str) -> DataFrame:
     partner in more documents. Texts that are null or empty, or that a tokenizer does
     not spell exactly, have no tokens. Repeated rows count as documents of their own. Other columns are not read.
     """
-    chunks = stored(aligned_chunks(docs, first, second))
+    # A row of chunks takes several megabytes, so Python must not get all rows of a partition at once.
+    chunks = stored(aligned_chunks(in_small_batches(docs), first, second), **LARGE_ROWS)
 
     def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

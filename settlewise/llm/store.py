@@ -10,10 +10,16 @@ from pyspark.sql import DataFrame
 from settlewise.session import checkpoint_root
 
 
-def stored(df: DataFrame) -> DataFrame:
+# For rows of several megabytes. Parquet looks at the size of what it holds only every 100 rows, and
+# readers take a whole row group at once; with these, both hold about as much as one group.
+LARGE_ROWS = {"parquet.block.size": 32 << 20, "parquet.block.size.row.check.min": 1, "parquet.block.size.row.check.max": 1,
+              "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+
+
+def stored(df: DataFrame, **options: int) -> DataFrame:
     """Write ``df`` to a new folder and read it back, so later jobs neither recompute nor lose it."""
     path = f"{checkpoint_root(df.sparkSession)}/llm-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -6,10 +6,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from settlewise.llm import alignment, blocks, shingle_join, whitening
 from settlewise.llm.bpe import tokenizer_file
+from settlewise.llm.store import LARGE_ROWS, stored
 
 R = random.Random(7)
 WORDS = ["".join(R.choice("aeioulrnst") for _ in range(R.randint(1, 7))) for _ in range(300)]
@@ -114,3 +116,19 @@ def test_alignment_matches_brute_force(spark):
             "n_best": sum(n for p, n in links.items() if held[p] == best[p[0]]), "count_sum": sum(n * held[p] for p, n in links.items()),
             "groups_sha256": hashlib.sha256(written.encode()).hexdigest() if sides else ""}
     assert alignment.align_tokens(docs.limit(0), *paths).count() == 0
+
+
+def test_alignment_sends_small_batches(spark):
+    limit = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(limit)
+    docs = spark.createDataFrame([(1, prose(20))], "doc_id long, text string")
+    alignment.align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model")).collect()
+    assert int(spark.conf.get(limit)) <= 4 << 20
+
+
+def test_large_rows_are_stored_in_small_groups(spark):
+    rows = spark.createDataFrame([(os.urandom(4 << 20),) for _ in range(12)], "v binary").coalesce(1)
+    kept = stored(rows, **LARGE_ROWS)
+    assert kept.count() == 12
+    path, = (f.removeprefix("file://") for f in kept.inputFiles())
+    assert pq.ParquetFile(path).num_row_groups > 1
