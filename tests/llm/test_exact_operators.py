@@ -132,3 +132,13 @@ def test_large_rows_are_stored_in_small_groups(spark):
     assert kept.count() == 12
     path, = (f.removeprefix("file://") for f in kept.inputFiles())
     assert pq.ParquetFile(path).num_row_groups > 1
+
+
+def test_join_frees_shuffle_files_of_finished_steps(spark):
+    # Spark deletes them once a full collection in the driver's JVM finds that no plan needs them.
+    beans = spark._jvm.java.lang.management.ManagementFactory.getGarbageCollectorMXBeans()
+    full = lambda: sum(b.getCollectionCount() for b in beans if "Old" in b.getName() or "MarkSweep" in b.getName())
+    text, before = prose(60), full()
+    docs = spark.createDataFrame([(i, edited(text, 1)) for i in range(40)], "doc_id long, text string")
+    shingle_join.join(docs)
+    assert full() >= before + 3
