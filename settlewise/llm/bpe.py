@@ -10,7 +10,7 @@ from __future__ import annotations
 import functools
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import ahocorasick
@@ -100,6 +100,18 @@ class ByteBpe:
         return b"".join(np.array([self.added[p]], "<u4").tobytes() if p in self.added else self.encode_plain(p)
                         for p in parts if p)
 
+    def encode_batches(self, batches: Iterable[pd.Series]) -> Iterator[pd.Series]:
+        """The ids of all texts, batch by batch.
+
+        The caches are emptied at the end: Spark keeps idle workers for the next job, which may need their memory.
+        """
+        try:
+            for texts in batches:
+                yield texts.map(lambda t: self.encode(t or ""))
+        finally:
+            for cache in (self.words, self.spaced, self.fits):
+                cache.clear()
+
     def decode(self, packed: bytes) -> str:
         """The text of packed ids; bytes that are no UTF-8 become replacement characters."""
         ids = np.frombuffer(packed, "<u4").tolist()
@@ -124,9 +136,7 @@ def encode(docs: DataFrame, path: str, text: str = "text", to: str = "ids") -> D
     """
     @F.pandas_udf("binary")
     def encoded(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = tokenizer(path)
-        for batch in texts:
-            yield batch.map(lambda t: bpe.encode(t or ""))
+        yield from tokenizer(path).encode_batches(texts)
 
     return in_small_batches(docs).withColumn(to, encoded(F.coalesce(F.col(text), F.lit(""))))
 

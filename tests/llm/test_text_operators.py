@@ -6,6 +6,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -193,6 +194,14 @@ def test_shares_stop_at_their_limits():
     assert mixing.share_out([], [], 0) == []
 
 
+def test_encoding_leaves_no_cache_in_an_idle_worker():
+    tokenizer = bpe.ByteBpe(bpe.tokenizer_file("byte_bpe_50k.json"))
+    texts = ["one small text", None, "and another  one"]
+    (ids,) = tokenizer.encode_batches([pd.Series(texts)])
+    assert not tokenizer.words and not tokenizer.spaced and not tokenizer.fits
+    assert ids.tolist() == [tokenizer.encode(t or "") for t in texts]
+
+
 def test_encoding_matches_library_and_round_trips(docs):
     from tokenizers import Tokenizer
 
