@@ -1,12 +1,14 @@
 import datetime as dt
 import math
+import os
 
 from pyspark.sql import functions as F
 
 from settlewise.jobs import pipeline_jobs as pj
 from settlewise.operators import lookups
 from settlewise.plans import future
-from settlewise.sources import stage
+from settlewise.schemas import BLOCK_COLUMNS, BLOCK_SCHEMA, RAW_BLOCK_COLUMNS, RAW_ENTITY_COLUMNS, all_text
+from settlewise.sources import delimited, stage
 
 
 def test_entity_master_laws(spark, small_dir):
@@ -243,3 +245,31 @@ def test_build_report_counts_what_is_written(spark, small_dir):
     assert table("future_blocks").count() == report["future_blocks"] + report["generated_blocks"]
     known = {r.lei for r in table("entity_master_repaired").filter("bank_entered_datetime IS NOT NULL").select("lei").collect()} - {None}
     assert report["blocks_without_entity"] == sum(r.block_lei not in known for r in table("blocks_refreshed").select("block_lei").collect())
+
+
+def test_blocks_repeated_per_entry_take_little_space(spark, tmp_path):
+    """Blocks with an empty LEI come once per entry with an empty one; table and text hold all these rows in a few bytes each."""
+    tables = str(tmp_path)
+    block = {"tradedatetime": "06-22-16", "amount": "10", "price": "1.5", "value": "15"}
+    entry = {"publicationdatetime": "2015-02-25T03:04:39.906Z"}
+    booked = [(f"B{i}", "" if i < 60 else "L1" if i == 60 else None) for i in range(62)]
+    rows = [tuple((block | {"block_trade_id": b, "block_lei": lei}).get(c, f"{c} of {b}") for c in RAW_BLOCK_COLUMNS) for b, lei in booked]
+    spark.createDataFrame(rows, all_text(RAW_BLOCK_COLUMNS)).coalesce(1).write.parquet(f"{tables}/block_extract.parquet")
+    rows = [tuple((entry | {"ns1_lei": lei}).get(c) for c in RAW_ENTITY_COLUMNS) for lei in [""] * 500 + ["L1", "L1", None]]
+    spark.createDataFrame(rows, all_text(RAW_ENTITY_COLUMNS)).coalesce(1).write.parquet(f"{tables}/entity_extract.parquet")
+
+    built = [tuple(r) for r in pj.build_blocks(spark, tables).select(*BLOCK_COLUMNS).collect()]
+    root = pj.pipeline_root(spark, tables)
+    entered = {}
+    for r in stage.read_current(spark, root, "entity_master").collect():
+        entered.setdefault(r.lei, []).append(r.bank_entered_datetime)
+    at = [BLOCK_COLUMNS.index(c) for c in ("block_trade_id", "gmei_entered")]
+    expected = [(b, t) for b, lei in booked for t in (entered[lei] if lei is not None else [None])]
+    assert sorted(((r[at[0]], r[at[1]]) for r in built), key=str) == sorted(expected, key=str)
+    assert len(built) == 60 * 500 + 2 + 1
+
+    exported = delimited.read_exported_tsv(spark, root, "blocks_tsv", BLOCK_SCHEMA).collect()
+    assert sorted(map(tuple, exported), key=str) == sorted(built, key=str)
+    for name in ("blocks", "blocks_tsv"):
+        run = stage.current_run(spark, root, name).removeprefix("file:")
+        assert sum(os.path.getsize(f"{run}/{f}") for f in os.listdir(run)) < 25 * len(built), name
